@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each file computes one job's result directly from the tables, registered as views under their
+table names, the slow and obvious way (pairs are built, rows are deduplicated with DISTINCT).
+The tests run them against the Spark jobs on small tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text of ``<name>.sql``."""
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
