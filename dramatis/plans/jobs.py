@@ -112,3 +112,92 @@ def dominant_emotions(spark: SparkSession, folder: str) -> DataFrame:
     scores = scoring.lexicon_scores(targets, scoring.normalized_lexicon(terms),
                                     scoring.modifier_terms(terms))
     return scoring.dominant_emotion(targets, scores)
+
+
+# --- characters ------------------------------------------------------------------------------
+
+def resolved_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines with speakers resolved to credited cast names."""
+    cast = read_table(spark, folder, "cast_members")
+    return characters.resolve_speakers(current_lines(spark, folder), cast)
+
+
+def character_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters of each screenplay with their line counts; silent cast members included."""
+    return characters.character_roster(resolved_lines(spark, folder),
+                                       read_table(spark, folder, "cast_members"))
+
+
+def character_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets with the texts of the character's two previous targets."""
+    return characters.character_context(line_targets(spark, folder), k=2)
+
+
+def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw screenplay uploads (latest revision each) split into scenes, speakers and lines."""
+    uploads = corpus.latest_uploads(read_table(spark, folder, "script_files",
+                                               ["file_id", "script_id", "uploaded_at", "body"]))
+    return corpus.segment_scripts(uploads)
+
+
+def uploaded_line_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets of the segmented uploads, speakers resolved against the cast list."""
+    cast = read_table(spark, folder, "cast_members")
+    lines = characters.resolve_speakers(segmented_lines(spark, folder), cast)
+    return characters.character_targets(lines, characters.cast_names(cast))
+
+
+def line_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token n-gram (up to the longest lexicon term) of every current line."""
+    lexicon = normalized_lexicon(spark, folder)
+    longest = lexicon.agg(F.max("n_tokens")).first()[0] or 1
+    return corpus.line_terms(current_lines(spark, folder), max_n=int(longest),
+                             keys=["script_id", "line_id", "line_no"])
+
+
+# --- learning --------------------------------------------------------------------------------
+
+def gold_intensities(spark: SparkSession, folder: str) -> DataFrame:
+    """Consensus intensity per current target and leaf emotion, keyed like the scores."""
+    clean, leaves = _clean(spark, folder)
+    consensus = labels.consensus_labels(clean, leaves)
+    keys = line_targets(spark, folder).select("line_id", "script_id", "line_no", "character")
+    return (consensus.join(keys.distinct(), ["line_id", "character"])
+            .select("script_id", "line_no", "character", "emotion", "intensity"))
+
+
+def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of the lexicon scorer and of learned models, per emotion.
+
+    Screenplays are split 80/20 by id; models are fit on the training screenplays' labelled
+    targets and both methods are scored on the test screenplays' consensus labels.
+    """
+    from dramatis.operators import learning
+
+    terms = read_table(spark, folder, "emotion_terms")
+    _, leaves = _clean(spark, folder)
+    targets = learning.split_by_script(characters.character_context(line_targets(spark, folder)))
+    gold = learning.split_by_script(gold_intensities(spark, folder))
+    train, test = (targets.filter(F.col("split") == "train"),
+                   targets.filter(F.col("split") == "test"))
+    test_gold = gold.filter(F.col("split") == "test")
+    lexicon_scores = scoring.lexicon_scores(test, scoring.normalized_lexicon(terms),
+                                            scoring.modifier_terms(terms))
+    models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"), leaves)
+    model_scores = learning.predict_emotions(models, test)
+    return (learning.evaluate(lexicon_scores, test_gold).withColumn("method", F.lit("lexicon"))
+            .unionByName(learning.evaluate(model_scores, test_gold)
+                         .withColumn("method", F.lit("model")))
+            .select("method", "emotion", "n_gold", "rmse", "mae", "precision", "recall", "f1"))
+
+
+def negation_scope_learning(spark: SparkSession, folder: str) -> DataFrame:
+    """Contexts that reverse or weaken emotion words, learned from rater labels."""
+    from dramatis.operators import negation
+
+    terms = read_table(spark, folder, "emotion_terms")
+    clean, leaves = _clean(spark, folder)
+    consensus = labels.consensus_labels(clean, leaves)
+    lines = current_lines(spark, folder).select("line_id", "text")
+    return negation.negation_scope(lines, consensus, scoring.normalized_lexicon(terms),
+                                   scoring.modifier_terms(terms))
