@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dramatis.operators import characters, corpus, learning, scoring
-from tests.helpers import rows_of
+from tests.helpers import row_order, rows_of
 
 SCREENPLAY_ZH = "\n".join([
     "第1场 客厅",
@@ -69,12 +69,12 @@ def test_segmentation(lines):
         (1, 7, 2, "小林", "我不开心。"),
         (2, 1, 1, "Ann", "I am HAPPY."),
         (2, 2, 1, "Bob", "Anna said: hello."),
-    ], key=repr)
+    ], key=row_order)
 
 
 def test_roster(lines):
     assert rows_of(characters.character_roster(lines)) == sorted([
-        (1, "小林", 2, 1), (1, "阿梅", 2, 2), (2, "Ann", 1, 1), (2, "Bob", 1, 2)], key=repr)
+        (1, "小林", 2, 1), (1, "阿梅", 2, 2), (2, "Ann", 1, 1), (2, "Bob", 1, 2)], key=row_order)
 
 
 def test_targets(targets):
@@ -82,7 +82,7 @@ def test_targets(targets):
     assert rows_of(targets, ["script_id", "line_no", "character", "via"]) == sorted([
         (1, 1, "小林", "speaker"), (1, 2, "阿梅", "speaker"), (1, 4, "小林", "mention"),
         (1, 4, "阿梅", "mention"), (1, 6, "阿梅", "speaker"), (1, 7, "小林", "speaker"),
-        (2, 1, "Ann", "speaker"), (2, 2, "Bob", "speaker")], key=repr)
+        (2, 1, "Ann", "speaker"), (2, 2, "Bob", "speaker")], key=row_order)
 
 
 def test_dense_scores(dense):
@@ -94,7 +94,7 @@ def test_dense_scores(dense):
         (1, 6, "阿梅", "anger", 1.0), (1, 6, "阿梅", "sadness", 1.0),
         (1, 7, "小林", "joy", 1.0),          # "not happy" without a negator list: known error
         (2, 1, "Ann", "joy", 1.0),           # case folded
-    ], key=repr)
+    ], key=row_order)
 
 
 def test_negator_rule(spark, targets, lexicon):
@@ -113,7 +113,7 @@ def test_dominant_emotion(targets, lexicon):
     assert rows_of(labels, ["script_id", "line_no", "character", "emotion"]) == sorted([
         (1, 1, "小林", "joy"), (1, 2, "阿梅", "fear"), (1, 4, "小林", "neutral"),
         (1, 4, "阿梅", "neutral"), (1, 6, "阿梅", "anger"), (1, 7, "小林", "joy"),
-        (2, 1, "Ann", "joy"), (2, 2, "Bob", "neutral")], key=repr)
+        (2, 1, "Ann", "joy"), (2, 2, "Bob", "neutral")], key=row_order)
 
 
 def test_character_profile(targets, lexicon):
