@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramatis.operators import characters, corpus, ingest, labels, scoring
-from dramatis.session import checkpoint_root
+from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
 from dramatis.streaming.arrivals import daily_arrivals_stream
 
@@ -157,33 +157,40 @@ def line_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- learning --------------------------------------------------------------------------------
 
-def gold_intensities(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus intensity per current target and leaf emotion, keyed like the scores."""
+def _gold_for(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
     clean, leaves = _clean(spark, folder)
     consensus = labels.consensus_labels(clean, leaves)
-    keys = line_targets(spark, folder).select("line_id", "script_id", "line_no", "character")
-    return (consensus.join(keys.distinct(), ["line_id", "character"])
+    keys = targets.select("line_id", "script_id", "line_no", "character").distinct()
+    return (consensus.join(keys, ["line_id", "character"])
             .select("script_id", "line_no", "character", "emotion", "intensity"))
 
 
+def gold_intensities(spark: SparkSession, folder: str) -> DataFrame:
+    """Consensus intensity per current target and leaf emotion, keyed like the scores."""
+    return _gold_for(spark, folder, line_targets(spark, folder))
+
+
 def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out quality of the lexicon scorer and of learned models, per emotion.
 
-    Screenplays are split 80/20 by id; models are fit on the training screenplays' labelled
-    targets and both methods are scored on the test screenplays' consensus labels.
+    Screenplays are split 80/20 by id; the model is fit on the training screenplays' labelled
+    targets and both methods are scored on the test screenplays' consensus labels. Only the
+    learned model sees the context window; the lexicon scorer reads the line alone.
     """
     from dramatis.operators import learning
 
     terms = read_table(spark, folder, "emotion_terms")
-    _, leaves = _clean(spark, folder)
-    targets = learning.split_by_script(characters.character_context(line_targets(spark, folder)))
-    gold = learning.split_by_script(gold_intensities(spark, folder))
+    # Targets with context feed training, both test scorings and the gold keys: write them
+    # once to the shared checkpoint folder instead of recomputing the line pipeline four times.
+    targets = materialize(learning.split_by_script(
+        characters.character_context(line_targets(spark, folder))), "split_targets")
+    gold = learning.split_by_script(_gold_for(spark, folder, targets))
     train, test = (targets.filter(F.col("split") == "train"),
                    targets.filter(F.col("split") == "test"))
     test_gold = gold.filter(F.col("split") == "test")
     lexicon_scores = scoring.lexicon_scores(test, scoring.normalized_lexicon(terms),
                                             scoring.modifier_terms(terms))
-    models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"), leaves)
+    models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"))
     model_scores = learning.predict_emotions(models, test)
     return (learning.evaluate(lexicon_scores, test_gold).withColumn("method", F.lit("lexicon"))
             .unionByName(learning.evaluate(model_scores, test_gold)

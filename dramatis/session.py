@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution for skewed keys and
 # partition coalescing, and Arrow for the few pandas steps.
@@ -61,3 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all nodes")
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate table that several later passes read: it is computed
+    once, survives the loss of any executor, and later scans prune its columns. (An eager
+    ``DataFrame.checkpoint()`` would compute the plan twice unless persisted first.) Each call
+    writes a new folder, so concurrent jobs never overwrite each other's tables.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
