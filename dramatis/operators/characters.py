@@ -15,6 +15,8 @@ from dramatis.functions.text import strip_space, tokens
 from dramatis.operators.corpus import line_terms
 
 TARGET_COLUMNS = ["script_id", "line_id", "line_no", "scene_no", "character", "text", "via"]
+# Line numbers per range of the context window; bounds the rows one window task holds.
+CONTEXT_CHUNK_LINES = 10_000
 
 
 def name_key(c) -> F.Column:
@@ -104,12 +106,37 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
     return spoken.unionByName(mentioned).select(*TARGET_COLUMNS)
 
 
-def character_context(targets: DataFrame, k: int = 2) -> DataFrame:
+def character_context(targets: DataFrame, k: int = 2,
+                      chunk_lines: int = CONTEXT_CHUNK_LINES) -> DataFrame:
     """Attach the texts of the character's previous ``k`` targets, oldest first.
 
-    The window runs per screenplay and character in line order, crosses scenes but never
+    The context runs per screenplay and character in line order, crosses scenes but never
     screenplays, and excludes the current line; a character's first line gets ``[]``.
+
+    One character can hold a large share of the corpus (the lead of a long serial), so the
+    window never spans a whole character. Lines are cut into ranges of ``chunk_lines`` line
+    numbers, and the window runs within a range. Rows near the start of a range take the rest
+    of their context from the last ``k`` texts of the character's earlier ranges: a window over
+    one small summary row per range. No task holds more than one range of one character.
     """
-    previous = (Window.partitionBy("script_id", "character").orderBy("line_no")
-                .rowsBetween(-k, -1))
-    return targets.withColumn("context", F.collect_list("text").over(previous))
+    chunk = F.floor(F.col("line_no") / chunk_lines).cast("bigint")
+    rows = targets.withColumn("_chunk", chunk)
+    in_range = Window.partitionBy("script_id", "character", "_chunk").orderBy("line_no")
+    rows = (rows
+            .withColumn("_own", F.collect_list("text").over(in_range.rowsBetween(-k, -1)))
+            .withColumn("_from_end", F.row_number().over(
+                Window.partitionBy("script_id", "character", "_chunk")
+                .orderBy(F.col("line_no").desc()))))
+    tails = (rows.filter(F.col("_from_end") <= k)
+             .groupBy("script_id", "character", "_chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_tail"))
+             .select("script_id", "character", "_chunk", F.col("_tail.text").alias("_tail")))
+    earlier = (Window.partitionBy("script_id", "character").orderBy("_chunk")
+               .rowsBetween(-k, -1))
+    priors = tails.select("script_id", "character", "_chunk",
+                          F.flatten(F.collect_list("_tail").over(earlier)).alias("_prior"))
+    joined = rows.join(priors, ["script_id", "character", "_chunk"], "left")
+    both = F.concat(F.coalesce("_prior", F.array().cast("array<string>")), F.col("_own"))
+    last_k = F.slice(both, F.greatest(F.size(both) - k + 1, F.lit(1)), k)
+    return (joined.withColumn("context", last_k)
+            .select(*targets.columns, "context"))
