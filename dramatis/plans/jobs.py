@@ -174,8 +174,9 @@ def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out quality of the lexicon scorer and of learned models, per emotion.
 
     Screenplays are split 80/20 by id; the model is fit on the training screenplays' labelled
-    targets and both methods are scored on the test screenplays' consensus labels. Only the
-    learned model sees the context window; the lexicon scorer reads the line alone.
+    targets and both methods are scored on the test screenplays' consensus labels. The model
+    starts from the lexicon score (one weight per emotion) and learns corrections from line
+    and context n-grams; the lexicon scorer reads the line alone.
     """
     from dramatis.operators import learning
 
@@ -188,11 +189,13 @@ def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
     train, test = (targets.filter(F.col("split") == "train"),
                    targets.filter(F.col("split") == "test"))
     test_gold = gold.filter(F.col("split") == "test")
-    lexicon_scores = scoring.lexicon_scores(test, scoring.normalized_lexicon(terms),
-                                            scoring.modifier_terms(terms))
-    models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"))
-    model_scores = learning.predict_emotions(models, test)
-    return (learning.evaluate(lexicon_scores, test_gold).withColumn("method", F.lit("lexicon"))
+    lexicon_scores = learning.split_by_script(scoring.lexicon_scores(
+        targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms)))
+    train_prior = lexicon_scores.filter(F.col("split") == "train")
+    test_prior = lexicon_scores.filter(F.col("split") == "test")
+    models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"), train_prior)
+    model_scores = learning.predict_emotions(models, test, test_prior)
+    return (learning.evaluate(test_prior, test_gold).withColumn("method", F.lit("lexicon"))
             .unionByName(learning.evaluate(model_scores, test_gold)
                          .withColumn("method", F.lit("model")))
             .select("method", "emotion", "n_gold", "rmse", "mae", "precision", "recall", "f1"))
