@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Each file computes one job's result directly from the tables, registered as views under their
-table names, the slow and obvious way (pairs are built, rows are deduplicated with DISTINCT).
-The tests run them against the Spark jobs on small tables.
+Each ``<job>.sql`` beside this module computes that job's result directly from the tables,
+registered as views under their table names, the slow and obvious way (pairs are built, rows are
+deduplicated with DISTINCT, modifiers are found with correlated subqueries). The tests run them
+against the Spark jobs on small tables.
 """
 
 from __future__ import annotations
