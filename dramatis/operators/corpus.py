@@ -112,3 +112,47 @@ def line_terms(lines: DataFrame, max_n: int = 1, keys: list[str] | None = None)
     return (toks.select(*keys, F.explode(per_n).alias("g"))
             .select(*keys, "g.n", F.posexplode("g.grams").alias("pos", "term"))
             .select(*keys, (F.col("pos") + 1).alias("pos"), "n", "term"))
+
+
+def upload_revisions(script_files: DataFrame) -> DataFrame:
+    """What changed between consecutive uploads of the same screenplay.
+
+    Every upload with a body is segmented on its own; an upload is compared with the previous
+    upload of its screenplay (by ``uploaded_at``, then ``file_id``) as two multisets of
+    ``(speaker, text)`` lines, so moved lines count as kept and an edited line as one removed
+    and one added. Output, one row per upload that has a predecessor: ``script_id, file_id,
+    previous_file_id, n_lines, n_previous_lines, n_added, n_removed``.
+
+    Each upload is segmented in its own task (a body is one row); the comparison groups by
+    upload pair and line, so no screenplay's uploads are gathered in one place.
+    """
+    uploads = script_files.filter(F.col("body").isNotNull())
+    order = Window.partitionBy("script_id").orderBy("uploaded_at", "file_id")
+    pairs = (uploads.select("script_id", "file_id", "uploaded_at")
+             .withColumn("previous_file_id", F.lag("file_id").over(order))
+             .filter(F.col("previous_file_id").isNotNull())
+             .select("script_id", "file_id", "previous_file_id"))
+    # Segment each upload under its own key, then count identical lines per upload.
+    lines = (segment_scripts(uploads.select(F.col("file_id").alias("script_id"), "body"))
+             .withColumnRenamed("script_id", "file_id"))
+    # A cleaned speaker is never empty, so '' can stand for narration and keep the join keys
+    # non-NULL (NULL never equals NULL in a join).
+    counts = (lines.groupBy("file_id", F.coalesce("speaker", F.lit("")).alias("speaker"), "text")
+              .agg(F.count(F.lit(1)).alias("n")))
+    current = pairs.join(counts, "file_id")
+    previous = (pairs.join(counts.withColumnRenamed("file_id", "previous_file_id")
+                           .withColumnRenamed("n", "n_prev"), "previous_file_id"))
+    both = current.join(previous, ["script_id", "file_id", "previous_file_id", "speaker", "text"],
+                        "full_outer")
+    diff = (both.groupBy("script_id", "file_id", "previous_file_id")
+            .agg(F.sum(F.coalesce("n", F.lit(0))).alias("n_lines"),
+                 F.sum(F.coalesce("n_prev", F.lit(0))).alias("n_previous_lines"),
+                 F.sum(F.greatest(F.coalesce("n", F.lit(0)) - F.coalesce("n_prev", F.lit(0)),
+                                  F.lit(0))).alias("n_added"),
+                 F.sum(F.greatest(F.coalesce("n_prev", F.lit(0)) - F.coalesce("n", F.lit(0)),
+                                  F.lit(0))).alias("n_removed")))
+    # Pairs whose uploads both segment to nothing still get a row.
+    return (pairs.join(diff, ["script_id", "file_id", "previous_file_id"], "left")
+            .select("script_id", "file_id", "previous_file_id",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_lines", "n_previous_lines", "n_added", "n_removed")]))

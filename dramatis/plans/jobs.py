@@ -114,6 +114,25 @@ def dominant_emotions(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.dominant_emotion(targets, scores)
 
 
+def scene_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """The emotional make-up of every scene of the current lines, from lexicon scores."""
+    terms = read_table(spark, folder, "emotion_terms")
+    lexicon = scoring.normalized_lexicon(terms)
+    targets = line_targets(spark, folder)
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
+    return scoring.scene_emotions(targets, scores, scoring.lexicon_emotions(lexicon))
+
+
+def emotion_arcs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each character's lexicon emotions across ten equal parts of their screenplay."""
+    terms = read_table(spark, folder, "emotion_terms")
+    lexicon = scoring.normalized_lexicon(terms)
+    targets = line_targets(spark, folder)
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
+    return scoring.emotion_arcs(current_lines(spark, folder), targets, scores,
+                                scoring.lexicon_emotions(lexicon))
+
+
 # --- characters ------------------------------------------------------------------------------
 
 def resolved_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +159,12 @@ def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.segment_scripts(uploads)
 
 
+def upload_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines added and removed between consecutive uploads of each screenplay."""
+    return corpus.upload_revisions(read_table(spark, folder, "script_files",
+                                              ["file_id", "script_id", "uploaded_at", "body"]))
+
+
 def uploaded_line_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targets of the segmented uploads, speakers resolved against the cast list."""
     cast = read_table(spark, folder, "cast_members")
