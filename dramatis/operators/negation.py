@@ -70,8 +70,9 @@ def negation_scope(lines: DataFrame, consensus: DataFrame, lexicon: DataFrame,
              .filter(~F.coalesce("has_negator", F.lit(False))))
     term_base = plain.groupBy("term", "emotion").agg(F.avg("outcome").alias("term_base"))
     emotion_base = plain.groupBy("emotion").agg(F.avg("outcome").alias("emotion_base"))
-    judged = (outcomes.join(term_base, ["term", "emotion"], "left")
-              .join(emotion_base, "emotion", "left")
+    # Both baselines have at most one row per lexicon entry (a bounded, checked dimension).
+    judged = (outcomes.join(F.broadcast(term_base), ["term", "emotion"], "left")
+              .join(F.broadcast(emotion_base), "emotion", "left")
               .withColumn("baseline", F.coalesce("term_base", "emotion_base")))
 
     per_cue = (contexts.join(judged, "hit")
