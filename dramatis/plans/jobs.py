@@ -214,8 +214,10 @@ def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
     train, test = (targets.filter(F.col("split") == "train"),
                    targets.filter(F.col("split") == "test"))
     test_gold = gold.filter(F.col("split") == "test")
-    lexicon_scores = learning.split_by_script(scoring.lexicon_scores(
-        targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms)))
+    # Sparse lexicon scores feed the training prior, the test prior and the lexicon evaluation.
+    lexicon_scores = materialize(learning.split_by_script(scoring.lexicon_scores(
+        targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms))),
+        "lexicon_scores")
     train_prior = lexicon_scores.filter(F.col("split") == "train")
     test_prior = lexicon_scores.filter(F.col("split") == "test")
     models = learning.fit_emotions(train, gold.filter(F.col("split") == "train"), train_prior)
