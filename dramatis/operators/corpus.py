@@ -52,8 +52,13 @@ def dialogue_lines(df: DataFrame, script: str, line: str, speaker: str, text: st
 
 
 def latest_uploads(script_files: DataFrame) -> DataFrame:
-    """The most recent upload of each screenplay (a re-upload is a revision)."""
-    return (script_files.groupBy("script_id")
+    """The most recent upload of each screenplay that has content (a re-upload is a revision).
+
+    Uploads whose body is NULL or white space only were lost in transfer; they never replace
+    an earlier upload with content.
+    """
+    return (script_files.filter(~blank("body"))
+            .groupBy("script_id")
             .agg(F.max_by(F.struct("file_id", "body"), F.struct("uploaded_at", "file_id"))
                  .alias("f"))
             .select("script_id", "f.file_id", "f.body"))

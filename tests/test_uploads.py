@@ -35,3 +35,14 @@ def test_same_time_uploads_order_by_id(spark):
         (1, 1, datetime(2024, 1, 1), "INT. ROOM\nAnn: Hi."),
     ], "file_id long, script_id long, uploaded_at timestamp, body string")
     assert rows_of(corpus.upload_revisions(files)) == [(1, 2, 1, 2, 1, 1, 0)]
+
+
+def test_latest_upload_with_content(spark):
+    files = spark.createDataFrame([
+        (1, 1, datetime(2024, 1, 1), "INT. ROOM\nAnn: Hi."),
+        (2, 1, datetime(2024, 2, 1), None),      # lost in transfer
+        (3, 1, datetime(2024, 3, 1), " \n "),    # white space only
+        (4, 2, datetime(2024, 1, 1), "INT. ROOM\nBob: Yo."),
+        (5, 2, datetime(2024, 2, 1), "INT. ROOM\nBob: Yo!"),
+    ], "file_id long, script_id long, uploaded_at timestamp, body string")
+    assert rows_of(corpus.latest_uploads(files).select("script_id", "file_id")) == [(1, 1), (2, 5)]
