@@ -71,11 +71,11 @@ def negation_scope(lines: DataFrame, consensus: DataFrame, lexicon: DataFrame,
     term_base = plain.groupBy("term", "emotion").agg(F.avg("outcome").alias("term_base"))
     emotion_base = plain.groupBy("emotion").agg(F.avg("outcome").alias("emotion_base"))
     # Both baselines have at most one row per lexicon entry (a bounded, checked dimension).
-    judged = (outcomes.join(F.broadcast(term_base), ["term", "emotion"], "left")
+    baselined = (outcomes.join(F.broadcast(term_base), ["term", "emotion"], "left")
               .join(F.broadcast(emotion_base), "emotion", "left")
               .withColumn("baseline", F.coalesce("term_base", "emotion_base")))
 
-    per_cue = (contexts.join(judged, "hit")
+    per_cue = (contexts.join(baselined, "hit")
                .groupBy("cue", "offset", "cue_kind")
                .agg(F.countDistinct("hit").alias("n_occurrences"),
                     F.count(F.lit(1)).alias("n_targets"),
