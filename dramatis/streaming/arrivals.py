@@ -1,13 +1,20 @@
 """Freshness of the change log: line changes per day of edit time, read as a stream.
 
 Deliveries land as Parquet files in arrival order; a change may land months after it was
-written and may be delivered twice. The stream deduplicates changes on ``(line_id, version)``
-with no watermark, because no change may be dropped for lateness, and keeps a running
-aggregate per UTC day of ``written_at``. Both live in streaming state under a checkpoint, so a
-restarted query resumes where it stopped and never counts a change twice.
-
-At scale the deduplication state holds one key per change ever seen: use the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``) and give the first run enough shuffle
+written and may be delivered many times. The stream keeps, per change ``(line_id, version)``,
+a streaming aggregate with no watermark, because no change may be dropped for lateness. Unlike
+a streaming ``dropDuplicates``, an aggregate is combined map-side before its shuffle, so even a
+change delivered very many times in one micro-batch reaches its state partition as a few rows.
+
+The aggregate also records the earliest and the latest micro-batch time that touched the change
+(``current_timestamp()`` is fixed per micro-batch and kept when a batch is replayed), so a change
+is new in a batch exactly when the two agree. Each batch writes the per-day counts of its new
+changes to a folder named by its batch id: a batch replayed after a failure overwrites its own
+folder, and the daily table is the sum over the folders. Offsets and state live under the
+checkpoint, so a restarted query resumes where it stopped and never counts a change twice.
+
+At scale the state holds one small row per change ever seen: use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) and give the first run enough shuffle
 partitions, which fix the number of state partitions for the life of the checkpoint.
 """
 
@@ -58,23 +65,46 @@ def _stream_path(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return str(path.getParent().toString()), str(path.getName())
 
 
-def _snapshot_writer(output: str):
+def _change_state(stream: DataFrame) -> DataFrame:
+    """Per change: its write and first-arrival times, and the first and last batch that saw it."""
+    # Copies agree in every column, so min picks the one value they share.
+    return (stream.withColumn("batch_time", F.current_timestamp())
+            .groupBy("line_id", "version")
+            .agg(F.min("written_at").alias("written_at"),
+                 F.min("ingested_at").alias("ingested_at"),
+                 F.min("batch_time").alias("first_batch"),
+                 F.max("batch_time").alias("last_batch")))
+
+
+def _delta_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result each batch; overwriting is idempotent,
-        # so a batch replayed after a failure writes the same snapshot again.
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
+        new = batch.filter(F.col("first_batch") == F.col("last_batch"))
+        # One folder per batch id: a replayed batch overwrites exactly its own counts.
+        (daily_change_counts(new).coalesce(1)
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
     return write
 
 
+def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """The daily table: per-batch counts of new changes summed per day."""
+    try:
+        deltas = spark.read.parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return (deltas.groupBy("day")
+            .agg(F.sum("n_changes").cast("bigint").alias("n_changes"),
+                 F.sum("n_late").cast("bigint").alias("n_late"),
+                 F.max("max_delay_s").cast("bigint").alias("max_delay_s")))
+
+
 def daily_arrivals_stream(spark: SparkSession, source: str, schema: StructType,
                           checkpoint: str, output: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the daily-arrivals stream over ``source`` until it has caught up; return the result.
 
-    ``checkpoint`` holds offsets and state, ``output`` the latest snapshot of the per-day
-    table; both must be on storage shared by all nodes. Calling again with the same
-    checkpoint processes only files that landed since, so a crash or restart never double
-    counts. Late rows are never dropped.
+    ``checkpoint`` holds offsets and state, ``output`` the per-batch counts; both must be on
+    storage shared by all nodes. Calling again with the same checkpoint processes only files
+    that landed since, so a crash or restart never double counts. Late rows are never dropped.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -82,17 +112,13 @@ def daily_arrivals_stream(spark: SparkSession, source: str, schema: StructType,
     folder, name = _stream_path(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
-    daily = daily_change_counts(first_arrivals(stream))
-    query = (daily.writeStream.outputMode("complete")
-             .foreachBatch(_snapshot_writer(output))
+    stream = reader.parquet(folder).select("line_id", "version", "written_at", "ingested_at")
+    query = (_change_state(stream).writeStream.outputMode("update")
+             .foreachBatch(_delta_writer(output))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    return read_daily_arrivals(spark, output)
