@@ -15,6 +15,9 @@ from dramatis.functions.text import strip_space, tokens
 from dramatis.operators.corpus import line_terms
 
 TARGET_COLUMNS = ["script_id", "line_id", "line_no", "scene_no", "character", "text", "via"]
+# Broadcast the corpus-wide set of name keys only up to this many (short strings, a few tens
+# of MB); beyond it narration n-grams meet the cast names in a plain shuffled join.
+MAX_BROADCAST_NAME_KEYS = 2_000_000
 # Line numbers per range of the context window; bounds the rows one window task holds.
 CONTEXT_CHUNK_LINES = 10_000
 
@@ -86,17 +89,25 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
     (``via = 'mention'``).
 
     Only narration lines are cut into n-grams, and only up to the longest name's token count.
-    The join is on ``(script_id, term)``, so even a screenplay holding a large share of the
-    corpus spreads over many tasks.
+    When the set of distinct name keys is small enough (checked), n-grams that are nobody's
+    name are dropped by a broadcast semi-join before any shuffle. The join to the cast is on
+    ``(script_id, term)``, so even a screenplay holding a large share of the corpus spreads
+    over many tasks.
     """
     spoken = (lines.filter(F.col("speaker").isNotNull())
               .select("script_id", "line_id", "line_no", "scene_no",
                       F.col("speaker").alias("character"), "text",
                       F.lit("speaker").alias("via")))
     narration = lines.filter(F.col("speaker").isNull())
-    longest = names.agg(F.max(F.size(F.split("key", " ")))).first()[0] or 1
+    stats = names.agg(F.max(F.size(F.split("key", " "))).alias("longest"),
+                      F.count_distinct("key").alias("n_keys")).first()
     keys = ["script_id", "line_no"]
-    terms = line_terms(narration, max_n=int(longest), keys=keys)
+    terms = line_terms(narration, max_n=int(stats["longest"] or 1), keys=keys)
+    if (stats["n_keys"] or 0) <= MAX_BROADCAST_NAME_KEYS:
+        # Keep only n-grams that are somebody's name somewhere, before the shuffle: common
+        # words of a long screenplay then never pile up on one (screenplay, term) key.
+        name_keys = names.select(F.col("key").alias("term")).distinct()
+        terms = terms.join(F.broadcast(name_keys), "term", "left_semi")
     named = (terms.join(names.select("script_id", F.col("key").alias("term"), "character"),
                         ["script_id", "term"])
              .select(*keys, "character").distinct())
