@@ -99,14 +99,15 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
                       F.col("speaker").alias("character"), "text",
                       F.lit("speaker").alias("via")))
     narration = lines.filter(F.col("speaker").isNull())
+    # The row count bounds the number of distinct keys, without another aggregation level.
     stats = names.agg(F.max(F.size(F.split("key", " "))).alias("longest"),
-                      F.count_distinct("key").alias("n_keys")).first()
+                      F.count("key").alias("n_keys")).first()
     keys = ["script_id", "line_no"]
     terms = line_terms(narration, max_n=int(stats["longest"] or 1), keys=keys)
     if (stats["n_keys"] or 0) <= MAX_BROADCAST_NAME_KEYS:
         # Keep only n-grams that are somebody's name somewhere, before the shuffle: common
         # words of a long screenplay then never pile up on one (screenplay, term) key.
-        name_keys = names.select(F.col("key").alias("term")).distinct()
+        name_keys = names.select(F.col("key").alias("term"))
         terms = terms.join(F.broadcast(name_keys), "term", "left_semi")
     named = (terms.join(names.select("script_id", F.col("key").alias("term"), "character"),
                         ["script_id", "term"])
