@@ -81,3 +81,24 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables):
     b = labels.annotator_agreement(labels.clean_annotations(annotations.repartition(11), emotions),
                                    emotions, read_table(spark, small_tables, "emotions"))
     assert rows_of(a) == rows_of(b)
+
+
+def test_dialogue_lines(spark):
+    # A generic dialogue table with its own column names, made up for this test.
+    turns = spark.createDataFrame([
+        (7, 1, " Ann ", "Hello."),
+        (7, 2, "", "The door opens."),
+        (7, 3, "BOB (V.O.)", "Later."),
+        (7, 4, "小林（画外音）", "走吧。"),
+        (7, 5, "Ann", "   "),
+        (7, 6, None, None),
+    ], "episode int, turn int, role string, said string")
+    lines = corpus.dialogue_lines(turns, script="episode", line="turn", speaker="role",
+                                  text="said")
+    assert lines.columns == ["script_id", "line_id", "line_no", "scene_no", "speaker", "text"]
+    assert rows_of(lines) == [
+        (7, None, 1, 0, "Ann", "Hello."),
+        (7, None, 2, 0, None, "The door opens."),
+        (7, None, 3, 0, "BOB", "Later."),
+        (7, None, 4, 0, "小林", "走吧。"),
+    ]
