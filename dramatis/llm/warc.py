@@ -4,13 +4,15 @@ A page whose payload equals that of an earlier page is written as a *revisit* re
 that name the original response, and no payload. Only headers (id, payload digest and size) are
 shuffled to find originals; payloads move once, to their archive.
 
-Archives are plain WARC 1.1 files. Spark's text writer produces them: a record is one line whose
+Archives are gzipped WARC 1.1 files; each file is one gzip stream, so tools that seek to single
+records need them unpacked. Spark's text writer produces them: a record is one line whose
 separator is the two line breaks that end a WARC record, so a failed task leaves no partial file
 behind. Readers go by ``Content-Length``, so payloads may hold anything.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -88,11 +90,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit(""), F.col("block"))
     (records.join(revisits, "page_id", "left").withColumn("block", block).select(record.alias("value"))
-     .write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file)
+     .text(path, compression="gzip"))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of one archive: WARC header fields and the block."""
+    """The records of one archive, gzipped or not: WARC header fields and the block."""
+    if archive[:2] == b"\x1f\x8b":
+        archive = gzip.decompress(archive)
     at, view = 0, memoryview(archive)
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
