@@ -45,7 +45,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     certain = F.filter("spans", lambda s: s["kind"].isin(*pii.CERTAIN))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
               for kind in pii.CERTAIN]
     return found.select("doc_id", *counts, F.sha2(places(certain), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
