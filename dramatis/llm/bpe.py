@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct words whose tokens a worker remembers, and the longest one it does.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONG_RUN = 4096
 FIRST_WINDOW = 32
 # Characters of text that are tokenized together.
@@ -68,12 +68,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.encode().split() for text in texts]
-        seen = {word for words in split for word in words}
+        seen = set().union(*split)
         if len(self.known) > CACHED_WORDS:
             # Frequent words are among those just seen.
             self.known = {word: self.known[word] for word in seen if word in self.known}
         known = self.known
-        new = [word for word in seen if word not in known]
+        new = list(seen.difference(known))
         short = [word for word in new if len(word) <= self.long_run]
         for start in range(0, len(short), 5000):
             self._learn(short[start:start + 5000])
