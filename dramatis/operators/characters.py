@@ -55,7 +55,10 @@ def resolve_speakers(lines: DataFrame, cast_members: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("is_alias", "character")).alias("m"))
             .select("script_id", F.col("key").alias("speaker_key"),
                     F.col("m.character").alias("credited")))
-    keyed = lines.withColumn("speaker_key", name_key("speaker"))
+    # Narration has no speaker; a random part number in place of the key spreads it over tasks.
+    keyed = lines.withColumn("speaker_key", F.when(
+        F.col("speaker").isNotNull(), name_key("speaker"))
+        .otherwise(F.concat(F.lit("\n"), (F.col("line_no") % 1000).cast("string"))))
     return (keyed.join(best, ["script_id", "speaker_key"], "left")
             .withColumn("speaker", F.coalesce("credited", "speaker"))
             .drop("speaker_key", "credited"))

@@ -122,7 +122,7 @@ def line_terms(lines: DataFrame, max_n: int = 1, keys: list[str] | None = None)
 def upload_revisions(script_files: DataFrame) -> DataFrame:
     """What changed between consecutive uploads of the same screenplay.
 
-    Every upload with a body is segmented on its own; an upload is compared with the previous
+    Every upload with content (see :func:`latest_uploads`) is segmented on its own; an upload is compared with the previous
     upload of its screenplay (by ``uploaded_at``, then ``file_id``) as two multisets of
     ``(speaker, text)`` lines, so moved lines count as kept and an edited line as one removed
     and one added. Output, one row per upload that has a predecessor: ``script_id, file_id,
@@ -131,7 +131,7 @@ def upload_revisions(script_files: DataFrame) -> DataFrame:
     Each upload is segmented in its own task (a body is one row); the comparison groups by
     upload pair and line, so no screenplay's uploads are gathered in one place.
     """
-    uploads = script_files.filter(F.col("body").isNotNull())
+    uploads = script_files.filter(~blank("body"))
     order = Window.partitionBy("script_id").orderBy("uploaded_at", "file_id")
     pairs = (uploads.select("script_id", "file_id", "uploaded_at")
              .withColumn("previous_file_id", F.lag("file_id").over(order))

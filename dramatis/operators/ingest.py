@@ -7,11 +7,15 @@ arrival order, with repeated deliveries of the same row and late arrivals. Rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dramatis.functions.text import blank
 
+# What a line carries besides its id.
+LINE_COLUMNS = ("script_id", "scene_no", "line_no", "speaker", "text", "lang", "version", "written_at")
 # A row is late when it lands more than a day after it was written at the source.
 LATE_AFTER_SECONDS = 86_400
 
@@ -63,18 +67,15 @@ def batch_quality_report(utterances: DataFrame) -> DataFrame:
                     "first_ingested", "last_ingested"))
 
 
-def current_lines(utterances: DataFrame) -> DataFrame:
-    """The latest live version of every line.
+def current_lines(utterances: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """The latest live version of every line: ``line_id`` and ``columns``.
 
     Keeps, per ``line_id``, the row of the highest version; lines whose highest version is a
-    deletion disappear. Repeated deliveries and arrival order do not matter. The result keeps
-    ``line_id, script_id, scene_no, line_no, speaker, text, lang, version, written_at``.
+    deletion disappear. Repeated deliveries and arrival order do not matter. Only the columns
+    asked for travel, and rows are dealt out by line before they are compared, so their text is
+    shuffled and sorted once.
     """
-    keep = ["script_id", "scene_no", "line_no", "speaker", "text", "lang", "version",
-            "is_deleted", "written_at"]
-    latest = (utterances.select("line_id", *keep)
+    latest = (utterances.select("line_id", "version", "is_deleted", *columns).repartition("line_id")
               .groupBy("line_id")
-              .agg(F.max_by(F.struct(*keep), F.col("version")).alias("row")))
-    return (latest.select("line_id", "row.*")
-            .filter(~F.col("is_deleted"))
-            .drop("is_deleted"))
+              .agg(F.max_by(F.struct("is_deleted", *columns), F.col("version")).alias("row")))
+    return latest.filter(~F.col("row.is_deleted")).select("line_id", *[f"row.{c}" for c in columns])

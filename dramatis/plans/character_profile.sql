@@ -1,18 +1,6 @@
 -- Per screenplay, character and lexicon emotion: targets, mean and highest score (0 when unscored).
-WITH latest AS (
-    SELECT line_id, script_id, line_no, speaker, text, is_deleted
-    FROM utterances
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY version DESC) = 1
-),
-lines AS (
-    SELECT script_id, line_no, text,
-           nullif(regexp_replace(
-               regexp_replace(
-                   regexp_replace(speaker, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'),
-                   '\s*[（(][^）)]*[）)]\s*$', ''),
-               '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS speaker
-    FROM latest
-    WHERE NOT is_deleted AND text IS NOT NULL AND NOT regexp_full_match(text, '[\s\p{Z}]*')
+WITH lines AS (
+    {screenplay_lines}
 ),
 cast_base AS (
     SELECT script_id, regexp_replace(name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS character, aliases

@@ -8,13 +8,19 @@ labels AS (
            lower(trim(emotion)) AS emotion, intensity, annotator_id, annotated_at
     FROM annotations
 ),
-clean AS (
+latest_labels AS (
     SELECT * FROM labels
     WHERE (emotion IN (SELECT emotion FROM leaves) OR emotion = 'neutral')
       AND intensity BETWEEN 0 AND 3
     QUALIFY row_number() OVER (PARTITION BY annotator_id, line_id, "character", emotion
                                ORDER BY annotated_at DESC, ann_id DESC) = 1
 ),
+clean AS (
+    -- Labels of a text that was edited or deleted afterwards say nothing about the current one.
+    SELECT * FROM latest_labels c
+    WHERE NOT EXISTS (SELECT 1 FROM utterances u WHERE u.line_id = c.line_id AND u.version >= 2
+                                                   AND u.written_at > c.annotated_at)
+),
 raters AS (SELECT DISTINCT line_id, "character", annotator_id FROM clean),
 vals AS (
     SELECT r.line_id, r."character", r.annotator_id, l.emotion,
@@ -25,20 +31,8 @@ vals AS (
       ON c.line_id = r.line_id AND c."character" = r."character"
      AND c.annotator_id = r.annotator_id AND c.emotion = l.emotion
 ),
-latest AS (
-    SELECT line_id, script_id, scene_no, line_no, speaker, text, is_deleted
-    FROM utterances
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY version DESC) = 1
-),
 lines AS (
-    SELECT script_id, line_id, line_no, scene_no, text,
-           nullif(regexp_replace(
-               regexp_replace(
-                   regexp_replace(speaker, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'),
-                   '\s*[（(][^）)]*[）)]\s*$', ''),
-               '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS speaker
-    FROM latest
-    WHERE NOT is_deleted AND text IS NOT NULL AND NOT regexp_full_match(text, '[\s\p{Z}]*')
+    {screenplay_lines}
 ),
 cast_base AS (
     SELECT script_id, regexp_replace(name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS character, aliases

@@ -7,15 +7,16 @@ and returns a DataFrame; nothing is collected. They compose the operators in
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramatis.operators import characters, corpus, ingest, labels, scoring
 from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
-from dramatis.streaming.arrivals import daily_arrivals_stream
+from dramatis.streaming.arrivals import daily_arrivals_stream, source_key
+
+
+UPLOAD_COLUMNS = ["file_id", "script_id", "uploaded_at", "body"]
 
 
 # --- ingestion -------------------------------------------------------------------------------
@@ -29,22 +30,35 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Line changes per UTC day of edit time, computed by a restartable stream.
 
     Checkpoint and result live under ``spark.checkpoint.dir``, in a folder named after the
-    source path, so running the job again resumes the same stream.
+    source, so running the job again resumes the same stream. A table that is a single file
+    starts anew when the file is replaced; in a folder, files are only ever added.
     """
     source = table_path(folder, "utterances")
     schema = spark.read.parquet(source).schema
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = f"{checkpoint_root(spark)}/daily_arrivals/{key}"
+    base = f"{checkpoint_root(spark)}/daily_arrivals/{source_key(spark, source)}"
     return daily_arrivals_stream(spark, source, schema, f"{base}/checkpoint", f"{base}/result")
 
 
 def current_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The latest live version of every line, mapped to the common ``lines`` shape."""
-    live = ingest.current_lines(read_table(spark, folder, "utterances"))
+    live = ingest.current_lines(read_table(spark, folder, "utterances"),
+                                ["script_id", "scene_no", "line_no", "speaker", "text"])
     return corpus.dialogue_lines(live, "script_id", "line_no", "speaker", "text",
                                  scene="scene_no", line_id="line_id")
 
 
+def screenplay_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every screenplay, whichever way its text arrives.
+
+    Lines of the change log win: they are edited and labelled. Uploads are segmented only for
+    screenplays without any current line.
+    """
+    delivered = current_lines(spark, folder)
+    uploads = corpus.latest_uploads(read_table(spark, folder, "script_files", UPLOAD_COLUMNS))
+    only_uploaded = uploads.join(delivered.select("script_id").distinct(), "script_id", "left_anti")
+    return delivered.unionByName(corpus.segment_scripts(only_uploaded))
+
+
 # --- labels ----------------------------------------------------------------------------------
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
@@ -83,9 +97,9 @@ def normalized_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Targets of the current lines: speakers resolved to cast names, plus named characters."""
+    """Targets of all screenplay lines: speakers resolved to cast names, plus named characters."""
     cast = read_table(spark, folder, "cast_members")
-    lines = characters.resolve_speakers(current_lines(spark, folder), cast)
+    lines = characters.resolve_speakers(screenplay_lines(spark, folder), cast)
     return characters.character_targets(lines, characters.cast_names(cast))
 
 
@@ -129,16 +143,16 @@ def emotion_arcs(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = scoring.normalized_lexicon(terms)
     targets = line_targets(spark, folder)
     scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
-    return scoring.emotion_arcs(current_lines(spark, folder), targets, scores,
+    return scoring.emotion_arcs(screenplay_lines(spark, folder), targets, scores,
                                 scoring.lexicon_emotions(lexicon))
 
 
 # --- characters ------------------------------------------------------------------------------
 
 def resolved_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lines with speakers resolved to credited cast names."""
+    """Screenplay lines with speakers resolved to credited cast names."""
     cast = read_table(spark, folder, "cast_members")
-    return characters.resolve_speakers(current_lines(spark, folder), cast)
+    return characters.resolve_speakers(screenplay_lines(spark, folder), cast)
 
 
 def character_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,14 +169,14 @@ def character_context(spark: SparkSession, folder: str) -> DataFrame:
 def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw screenplay uploads (latest revision each) split into scenes, speakers and lines."""
     uploads = corpus.latest_uploads(read_table(spark, folder, "script_files",
-                                               ["file_id", "script_id", "uploaded_at", "body"]))
+                                               UPLOAD_COLUMNS))
     return corpus.segment_scripts(uploads)
 
 
 def upload_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and removed between consecutive uploads of each screenplay."""
     return corpus.upload_revisions(read_table(spark, folder, "script_files",
-                                              ["file_id", "script_id", "uploaded_at", "body"]))
+                                              UPLOAD_COLUMNS))
 
 
 def uploaded_line_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,9 +196,15 @@ def line_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- learning --------------------------------------------------------------------------------
 
-def _gold_for(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
+def _current_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """Consensus of the labels that were given to the text as it stands now."""
     clean, leaves = _clean(spark, folder)
-    consensus = labels.consensus_labels(clean, leaves)
+    stale = labels.stale_labels(clean, read_table(spark, folder, "utterances")).select("line_id", "ann_id")
+    return labels.consensus_labels(clean.join(stale, ["line_id", "ann_id"], "left_anti"), leaves)
+
+
+def _gold_for(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
+    consensus = _current_consensus(spark, folder)
     keys = targets.select("line_id", "script_id", "line_no", "character").distinct()
     return (consensus.join(keys, ["line_id", "character"])
             .select("script_id", "line_no", "character", "emotion", "intensity"))
@@ -233,8 +253,7 @@ def negation_scope_learning(spark: SparkSession, folder: str) -> DataFrame:
     from dramatis.operators import negation
 
     terms = read_table(spark, folder, "emotion_terms")
-    clean, leaves = _clean(spark, folder)
-    consensus = labels.consensus_labels(clean, leaves)
+    consensus = _current_consensus(spark, folder)
     lines = current_lines(spark, folder).select("line_id", "text")
     return negation.negation_scope(lines, consensus, scoring.normalized_lexicon(terms),
                                    scoring.modifier_terms(terms))

@@ -8,14 +8,16 @@ against the Spark jobs on small tables.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The SQL text of ``<name>.sql``."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text of ``<name>.sql``, with the text of another file where it says ``{that_name}``."""
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z]+_[a-z_]+)\}", lambda m: reference_sql(m[1]), text)
 
 
 def available() -> list[str]:

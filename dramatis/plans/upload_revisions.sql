@@ -1,8 +1,8 @@
 -- Lines added and removed between consecutive uploads of each screenplay, comparing the two
 -- uploads as multisets of (speaker, text) lines.
 WITH uploads AS (
-    -- Every upload with a body is segmented on its own, keyed by its file id.
-    SELECT file_id AS script_id, body FROM script_files WHERE body IS NOT NULL
+    -- Every upload with content is segmented on its own, keyed by its file id.
+    SELECT file_id AS script_id, body FROM script_files WHERE body IS NOT NULL AND NOT regexp_full_match(body, '[\s\p{Z}]*')
 ),
 raw AS (
     SELECT script_id, (i - 1)::BIGINT AS line_no, parts[i] AS raw
@@ -54,7 +54,7 @@ pairs AS (
     SELECT * FROM (
         SELECT script_id, file_id,
                lag(file_id) OVER (PARTITION BY script_id ORDER BY uploaded_at, file_id) AS previous_file_id
-        FROM script_files WHERE body IS NOT NULL)
+        FROM script_files WHERE body IS NOT NULL AND NOT regexp_full_match(body, '[\s\p{Z}]*'))
     WHERE previous_file_id IS NOT NULL
 ),
 counts AS (

@@ -13,6 +13,11 @@ changes to a folder named by its batch id: a batch replayed after a failure over
 folder, and the daily table is the sum over the folders. Offsets and state live under the
 checkpoint, so a restarted query resumes where it stopped and never counts a change twice.
 
+Files are append-only: a landed file is read once, whenever it was last modified, and a file that
+was rewritten after it was counted stops the job with an error, because its old rows cannot be
+taken back. A table that is a single file is read anew when the file is replaced (see
+:func:`source_key`).
+
 At scale the state holds one small row per change ever seen: use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) and give the first run enough shuffle
 partitions, which fix the number of state partitions for the life of the checkpoint.
@@ -20,6 +25,8 @@ partitions, which fix the number of state partitions for the life of the checkpo
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -27,6 +34,11 @@ from pyspark.errors import AnalysisException
 
 from dramatis.operators.ingest import delay_micros, is_late
 
+# A backfill may land files of any age; the file source would otherwise skip those older than a week.
+MAX_FILE_AGE = "36500d"
+# Files read in one micro-batch, so that the first run does not take all history at once.
+FILES_PER_TRIGGER = 1000
+
 RESULT_SCHEMA = StructType([
     StructField("day", DateType()),
     StructField("n_changes", LongType()),
@@ -55,14 +67,49 @@ def first_arrivals(utterances: DataFrame) -> DataFrame:
             .dropDuplicates(["line_id", "version"]))
 
 
+def _file_status(spark: SparkSession, source: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+
+
+def source_key(spark: SparkSession, source: str) -> str:
+    """What names the stream's state: the path and, for a single file, its length and age too."""
+    status = _file_status(spark, source)
+    parts = [source] if status.isDirectory() else [source, status.getLen(), status.getModificationTime()]
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+
+
 def _stream_path(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A file stream reads folders: a single-file table is read as its folder, filtered by name."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(path).isDirectory():
+    status = _file_status(spark, source)
+    if status.isDirectory():
         return source, None
-    return str(path.getParent().toString()), str(path.getName())
+    return str(status.getPath().getParent().toString()), str(status.getPath().getName())
+
+
+def _read_if_there(reader, path: str) -> DataFrame | None:
+    try:
+        return reader(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def rewritten_files(spark: SparkSession, folder: str, checkpoint: str) -> list[str]:
+    """Up to ten files in ``folder`` that were modified after the stream had counted them."""
+    log = _read_if_there(spark.read.text, f"{checkpoint}/sources/0")
+    if log is None:
+        return []
+    plain = lambda path: F.regexp_replace(F.url_decode(F.regexp_replace(path, r"\+", "%2B")), "^file:/+", "/")
+    counted = (log.filter(F.col("value").startswith("{"))
+               .select(F.from_json("value", "path string, timestamp bigint").alias("f"))
+               .groupBy(plain(F.col("f.path")).alias("path")).agg(F.max("f.timestamp").alias("counted_at")))
+    # Only names and times of the files are read, not their content.
+    present = (spark.read.format("binaryFile").load(folder)
+               .select(plain(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("modified_at")))
+    changed = present.join(counted, "path").filter("modified_at > counted_at").select("path")
+    return [r.path for r in changed.limit(10).collect()]
 
 
 def _change_state(stream: DataFrame) -> DataFrame:
@@ -87,9 +134,8 @@ def _delta_writer(output: str):
 
 def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
     """The daily table: per-batch counts of new changes summed per day."""
-    try:
-        deltas = spark.read.parquet(output)
-    except AnalysisException:
+    deltas = _read_if_there(spark.read.parquet, output)
+    if deltas is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return (deltas.groupBy("day")
             .agg(F.sum("n_changes").cast("bigint").alias("n_changes"),
@@ -99,19 +145,20 @@ def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
 
 def daily_arrivals_stream(spark: SparkSession, source: str, schema: StructType,
                           checkpoint: str, output: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Run the daily-arrivals stream over ``source`` until it has caught up; return the result.
 
     ``checkpoint`` holds offsets and state, ``output`` the per-batch counts; both must be on
     storage shared by all nodes. Calling again with the same checkpoint processes only files
     that landed since, so a crash or restart never double counts. Late rows are never dropped.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     folder, name = _stream_path(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
+    elif changed := rewritten_files(spark, folder, checkpoint):
+        raise ValueError(f"files changed after they were counted: {', '.join(changed)}")
     stream = reader.parquet(folder).select("line_id", "version", "written_at", "ingested_at")
     query = (_change_state(stream).writeStream.outputMode("update")
              .foreachBatch(_delta_writer(output))
