@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramatis.operators import characters, corpus, ingest, labels, scoring
+from dramatis.operators import candidates, characters, corpus, ingest, labels, scoring
 from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
 from dramatis.streaming.arrivals import daily_arrivals_stream, source_key
@@ -215,6 +215,15 @@ def gold_intensities(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_for(spark, folder, line_targets(spark, folder))
 
 
+def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that raters' labels tie to an emotion where the lexicon sees none."""
+    terms = read_table(spark, folder, "emotion_terms")
+    lexicon = scoring.normalized_lexicon(terms)
+    targets = materialize(line_targets(spark, folder), "line_targets")
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
+    return candidates.lexicon_candidates(targets, _gold_for(spark, folder, targets), scores, lexicon)
+
+
 def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out quality of the lexicon scorer and of learned models, per emotion.
 
