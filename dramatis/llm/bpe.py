@@ -85,6 +85,10 @@ class WordEncoder:
             del known[word]
         return ids
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, special tokens included."""
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words on lines of their own and tell their tokens apart by position."""
         lines = [word.decode() for word in words]
@@ -177,8 +181,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         for batch in batches:
             for rows, texts in text_batches(batch, 1):
                 ids = [np.frombuffer(b, "<u4") for b in encoder.encode(texts)]
-                decoded = encoder.tokenizer.decode_batch([i.tolist() for i in ids],
-                                                         skip_special_tokens=False)
+                decoded = [encoder.decode(i) for i in ids]
                 flat = np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.record_batch(
@@ -202,8 +205,7 @@ def token_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         for batch in batches:
             for rows, texts in text_batches(batch, 1):
                 ids = encoder.encode(texts)
-                decoded = encoder.tokenizer.decode_batch(
-                    [np.frombuffer(b, "<u4").tolist() for b in ids], skip_special_tokens=False)
+                decoded = [encoder.decode(np.frombuffer(b, "<u4")) for b in ids]
                 yield pa.record_batch(
                     [rows.column(0), pa.array([len(b) // 4 for b in ids], pa.int64()),
                      pa.array([hashlib.sha256(b).hexdigest() for b in ids], pa.string()),
