@@ -7,6 +7,8 @@ and returns a DataFrame; nothing is collected. They compose the operators in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,6 +259,35 @@ def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
             .select("method", "emotion", "n_gold", "rmse", "mae", "precision", "recall", "f1"))
 
 
+def train_emotion_model(spark: SparkSession, folder: str, path: str) -> None:
+    """Fit the emotion model on every labelled target and save it in the new folder ``path``."""
+    from dramatis.operators import learning
+
+    terms = read_table(spark, folder, "emotion_terms")
+    targets = materialize(characters.character_context(line_targets(spark, folder)), "model_targets")
+    scores = scoring.lexicon_scores(targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms))
+    learning.fit_emotions(targets, _gold_for(spark, folder, targets), scores).write().save(path)
+
+
+def predicted_emotions(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """One learned emotion label and score per target, ``neutral`` below the threshold.
+
+    ``model`` is the folder of a saved model; left out, one is trained on the folder's own labels
+    and saved under the checkpoint folder first.
+    """
+    from pyspark.ml import PipelineModel
+
+    from dramatis.operators import learning
+
+    if model is None:
+        model = f"{checkpoint_root(spark)}/models/{uuid.uuid4().hex}"
+        train_emotion_model(spark, folder, model)
+    terms = read_table(spark, folder, "emotion_terms")
+    targets = materialize(characters.character_context(line_targets(spark, folder)), "prediction_targets")
+    prior = scoring.lexicon_scores(targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms))
+    return scoring.dominant_emotion(targets, learning.predict_emotions(PipelineModel.load(model), targets, prior))
+
+
 def negation_scope_learning(spark: SparkSession, folder: str) -> DataFrame:
     """Contexts that reverse or weaken emotion words, learned from rater labels."""
     from dramatis.operators import negation

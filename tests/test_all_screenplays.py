@@ -68,3 +68,13 @@ def test_labels_of_an_edited_text_are_no_gold(spark, corpus):
 
 def test_blank_uploads_are_no_revisions(spark, corpus):
     assert rows_of(jobs.upload_revisions(spark, corpus)) == [(2, 4, 2, 2, 1, 1, 0)]
+
+
+def test_a_saved_model_labels_every_target(spark, corpus, tmp_path):
+    path = str(tmp_path / "model")
+    jobs.train_emotion_model(spark, corpus, path)
+    first, again = (rows_of(jobs.predicted_emotions(spark, corpus, path)) for _ in range(2))
+    assert first == again and [r[:3] for r in first] == [
+        (1, 1, "Ann"), (1, 2, "Bob"), (1, 3, "Ann"), (2, 1, "Cid"), (2, 2, "Cid")]
+    # The only label gives joy an intensity of 2.
+    assert first[0][3:] == ("joy", 2.0)

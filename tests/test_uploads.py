@@ -20,12 +20,11 @@ def test_revisions(spark):
         (13, 1, datetime(2024, 4, 1), None),                          # lost body: skipped
         (20, 2, datetime(2024, 1, 1), "INT. ROOM\nAnn: Hi."),         # uploaded once
         (30, 3, datetime(2024, 1, 1), "INT. ROOM\nAnn: Hi."),
-        (31, 3, datetime(2024, 1, 2), ""),                            # emptied
+        (31, 3, datetime(2024, 1, 2), ""),                            # lost in transfer: skipped
     ], "file_id long, script_id long, uploaded_at timestamp, body string")
     assert rows_of(corpus.upload_revisions(files)) == [
         (1, 11, 10, 4, 3, 2, 1),
         (1, 12, 11, 4, 4, 0, 0),
-        (3, 31, 30, 0, 1, 0, 1),
     ]
 
 
