@@ -59,16 +59,17 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Every record gets fresh headers (its own id, date, digest and lengths). A NULL payload is an
     empty one; a NULL address becomes ``about:blank``, and line breaks in an address are dropped.
-    Page ids must be unique among repeated payloads. No pages give no records.
+    Repeated rows each get a record; one that repeats the original in id too is a response like
+    it. No pages give no records.
     """
     run = uuid.uuid4().hex
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     records = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
-                           payload.alias("payload"))
-    headers = records.select("page_id", F.sha2("payload", 256).alias("payload_digest"),
+                           payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"))
+    headers = records.select("page_id", "payload_digest",
                              F.octet_length("payload").cast("bigint").alias("payload_bytes"))
     revisits = (resolve_revisits(headers, min_bytes).filter(F.col("refers_to").isNotNull())
-                .select("page_id", "refers_to"))
+                .select("page_id", "payload_digest", "refers_to").distinct())
     is_revisit = F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(name + ": "), value)
     http = F.concat_ws(BREAK, F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
@@ -82,14 +83,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                                         "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit("about:blank"))),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         F.when(is_revisit, F.lit("WARC-Profile: " + PROFILE)),
         F.when(is_revisit, line("WARC-Refers-To", _record_id(run, F.col("refers_to")))),
         line("X-Page-ID", F.col("page_id").cast("string")),
         line("X-Refers-To-Page-ID", F.col("refers_to").cast("string")),
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit(""), F.col("block"))
-    (records.join(revisits, "page_id", "left").withColumn("block", block).select(record.alias("value"))
+    (records.join(revisits, ["page_id", "payload_digest"], "left").withColumn("block", block).select(record.alias("value"))
      .write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file)
      .text(path, compression="gzip"))
 

@@ -32,3 +32,12 @@ def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "none")
     warc.write_archives(spark.createDataFrame([], SCHEMA), path)
     assert warc.read_archives(spark, path).collect() == []
+
+
+def test_repeated_rows_and_ids(spark, tmp_path):
+    rows = [(3, "a" * 200), (3, "a" * 200), (5, "a" * 200), (5, "a" * 200), (5, "c" * 300), (None, "a" * 200), (None, None)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame([(p, None, h, "x") for p, h in rows], SCHEMA), path)
+    got = [(r.page_id, r.payload_bytes, r.refers_to) for r in warc.read_archives(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([(3, 200, None), (3, 200, None), (5, 200, 3), (5, 200, 3), (5, 300, None),
+                                           (None, 200, None), (None, 0, None)], key=str)
