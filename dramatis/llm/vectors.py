@@ -45,16 +45,22 @@ def _units(values: pa.Array) -> list[np.ndarray | None]:
 
 
 def prepare(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
-    """``(vec_id, label, key, unit)``; ``key`` tells different vectors apart, NULL if unusable."""
+    """``(vec_id, label, key, unit)``; ``key`` tells different vectors apart, NULL if unusable.
+
+    ``label`` starts with the vector's length, so only vectors of one length ever meet.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = [u if label.is_valid else None for u, label in zip(_units(batch.column(2)), batch.column(1))]
+            named = pc.and_(pc.is_valid(batch.column(0)), pc.is_valid(batch.column(1))).to_pylist()
+            units = [u if known else None for u, known in zip(_units(batch.column(2)), named)]
             keys = [None if u is None else hashlib.blake2b(u.tobytes(), digest_size=16).digest() for u in units]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(keys, pa.binary()),
                                    pa.array(units, pa.list_(pa.float64()))], ["vec_id", "label", "key", "unit"])
 
     chosen = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"),
-                            F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("unit"))
+                            F.concat(F.size(vector_col).cast("string"), F.lit(":"),
+                                     F.col(label_col).cast("string")).alias("label"),
+                            F.col(vector_col).alias("unit"))
     return chosen.mapInArrow(run, "vec_id bigint, label string, key binary, unit array<double>")
 
 
@@ -66,8 +72,15 @@ def fit_codebooks(units: DataFrame, dim: int, codes: int = CODES, sample_rows: i
                          .select("unit"), "vector_sample")
     books = []
     for first, size in ((1, dim // 2), (dim // 2 + 1, dim - dim // 2)):
-        half = picked.select(array_to_vector(F.slice("unit", first, size)).alias("features"))
-        books.append(np.array(KMeans(k=codes, seed=seed, maxIter=10, initMode="random").fit(half).clusterCenters()))
+        halves = picked.select(F.slice("unit", first, size).alias("half")).distinct()
+        few = halves.limit(codes + 1).collect()
+        if len(few) <= codes:
+            # Each half can have a code of its own.
+            books.append(np.array([r.half for r in few]))
+            continue
+        fitted = KMeans(k=codes, seed=seed, maxIter=10, initMode="random").fit(
+            halves.select(array_to_vector("half").alias("features")))
+        books.append(np.array(fitted.clusterCenters()))
     return books[0], books[1], np.array([r.unit for r in picked.limit(2000).collect()])
 
 
@@ -174,19 +187,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     vectors linked directly, ``component_id`` is the smallest id reachable, and ``kept`` is true
     for one vector of each group. No link below the threshold is made; at least about ``recall``
     of those at it, and more of the closer ones, are found. Vectors that are NULL, zero or hold
-    NULL or non-finite numbers, and rows without a label, link with nothing. All usable vectors
-    must have one length. An empty table gives an empty result; other columns are ignored.
+    NULL or non-finite numbers, and rows without an id or a label, link with nothing; vectors of
+    different lengths do not link. An empty table gives an empty result; other columns are ignored.
     """
     rows = materialize(prepare(vectors, id_col, vector_col, label_col), "unit_vectors")
     usable = rows.filter(F.col("key").isNotNull())
-    first = usable.select(F.size("unit").alias("dim")).first()
+    dim = usable.agg(F.max(F.size("unit"))).first()[0]
     classes = materialize(
         usable.groupBy("label", "key").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                           F.any_value("unit").alias("unit")), "vector_classes")
-    if first is None or first.dim < 2:
+                                           F.any_value("unit").alias("unit"))
+        # Zeros at the end change no cosine.
+        .withColumn("unit", F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(max(2, dim or 0)) - F.size("unit")))),
+        "vector_classes")
+    if dim is None:
         found = rows.sparkSession.createDataFrame([], "a bigint, b bigint, n bigint")
     else:
-        found = materialize(_search(classes, first.dim, threshold, codes, sample_rows, recall, block_rows),
+        found = materialize(_search(classes, max(2, dim), threshold, codes, sample_rows, recall, block_rows),
                             "vector_links")
     groups = connected_components(found.filter(F.col("b").isNotNull()).select("a", "b"), "vector_groups")
     counts = found.filter(F.col("b").isNull()).groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
@@ -197,7 +213,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     component = F.coalesce("component_id", "vec_id")
     return (spread_join(rows.select("vec_id", "label", "key"), resolved, ["label", "key"], ["vec_id"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+                    component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")))
 
 
 def _search(classes: DataFrame, dim: int, threshold: float, codes: int, sample_rows: int,

@@ -69,3 +69,12 @@ def test_empty_and_unusable_tables(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     got = vectors.near_duplicate_vectors(spark.createDataFrame([(1, None, 1, "x")], SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(1, 0, 1, True)]
+
+
+def test_few_vectors_of_different_lengths(spark):
+    v = [1.0, 0.0, 0.5, 0.25]
+    rows = [(1, v), (1, v), (2, [2 * x for x in v]), (None, v), (4, v[:3]), (5, v[:3]), (6, [1.0]), (7, [3.0]), (8, []), (9, v + [0.0])]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame([(i, e, 1, "x") for i, e in rows], SCHEMA)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 0, None, True), (4, 1, 4, True), (5, 1, 4, False),
+        (6, 1, 6, True), (7, 1, 6, False), (8, 0, 8, True), (9, 0, 9, True)]))
