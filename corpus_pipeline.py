@@ -3,6 +3,9 @@
 Five stages run one after the other over the ``documents`` table: language identification,
 quality rules, near-duplicate removal, redaction of personal data, and packing. Each stage reads
 what the one before it wrote, so a failed run loses one stage at most.
+
+Rows need not have an id, nor one of their own. Texts without an id never count as duplicates of
+others; rows that share an id are one document to the near-duplicate stage.
 """
 
 from __future__ import annotations
@@ -18,22 +21,21 @@ from dramatis.sources.tables import table_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; texts without a letter go."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    known = found.filter(F.col("lang_pred") != language.UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return language.label_languages(docs, language.fit_languages(docs)).filter(F.col("lang") != language.UNKNOWN)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    judged = fertility.quality_rules(docs, tokenizer_file("piece_bpe_32k.model"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return fertility.keep_good(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
+    known = docs.filter(F.col("doc_id").isNotNull())
+    groups = simhash.near_duplicates(known, shingle_words=3, distance=2)
     first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return (known.join(first, "doc_id", "left_semi").select(*docs.columns)
+            .unionByName(docs.filter(F.col("doc_id").isNull())))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

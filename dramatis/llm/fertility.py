@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -115,6 +115,25 @@ OUTPUT = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n
           "fallback_share double, token_entropy double, band string")
 
 
+def _measured(rows: Iterable[tuple], vocabulary_path: str, bands: dict[str, Band]) -> Iterator[tuple]:
+    """The columns of ``OUTPUT`` for each ``(doc_id, text, lang)``."""
+    vocab = vocabulary(vocabulary_path)
+    for doc_id, text, lang in rows:
+        text = text or ""
+        octets = text.encode()
+        words = octets.split()
+        n, repeated = len(words), repeated_words(words)
+        chars = len(text) - sum(map(text.count, " \t\n\v\f\r"))
+        failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
+        shape = token_shape(vocab.ids(words), chars, vocab.is_byte)
+        name = lang if lang in bands else script_of(text)
+        band = bands[name]
+        inside = (shape[0] >= band.min_chars_per_token and shape[1] <= band.max_fallback_share
+                  and shape[2] >= band.min_entropy)
+        yield (doc_id, n, chars, sum(map(text.count, SYMBOLS)), repeated_lines(octets), repeated,
+               failed, inside and not failed, *shape, name)
+
+
 def quality_rules(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str | None = "lang", bands: dict[str, Band] = BANDS) -> DataFrame:
     """Measure every whole text and say whether it is kept.
@@ -128,28 +147,27 @@ def quality_rules(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     types = [{"bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "string": pa.string()}[
         field.split()[1]] for field in OUTPUT.split(", ")]
 
-    def measure(batch: pa.RecordBatch) -> Iterator[tuple]:
-        vocab = vocabulary(vocabulary_path)
-        for doc_id, text, lang in zip(*(column.to_pylist() for column in batch.columns)):
-            text = text or ""
-            octets = text.encode()
-            words = octets.split()
-            n, repeated = len(words), repeated_words(words)
-            chars = len(text) - sum(map(text.count, " \t\n\v\f\r"))
-            failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
-            shape = token_shape(vocab.ids(words), chars, vocab.is_byte)
-            name = lang if lang in bands else script_of(text)
-            band = bands[name]
-            inside = (shape[0] >= band.min_chars_per_token and shape[1] <= band.max_fallback_share
-                      and shape[2] >= band.min_entropy)
-            yield (doc_id, n, chars, sum(map(text.count, SYMBOLS)), repeated_lines(octets), repeated,
-                   failed, inside and not failed, *shape, name)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(zip(*measure(batch))) or [()] * len(types)
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            columns = list(zip(*_measured(rows, vocabulary_path, bands))) or [()] * len(types)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     lang = F.col(lang_col) if lang_col else F.lit(None)
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
                         lang.cast("string").alias("lang")).mapInArrow(run, OUTPUT))
+
+
+def keep_good(docs: DataFrame, vocabulary_path: str, text_col: str = "text", lang_col: str = "lang",
+              bands: dict[str, Band] = BANDS) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_rules` keeps, with all their columns."""
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
+    kept_at = [field.split()[0] for field in OUTPUT.split(", ")].index("kept")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(range(len(batch)), batch.column(text_at).to_pylist(), batch.column(lang_at).to_pylist())
+            kept = [row[kept_at] for row in _measured(rows, vocabulary_path, bands)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -137,7 +137,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                                    pa.array(found, pa.list_(pa.float64()))], ["lang", "features"])
 
     families = F.create_map(*[F.lit(v) for lang in counts for v in (lang, family(lang))])
-    sample = materialize(rows.filter(draw < shares[F.col("lang")])
+    # The draw goes by the text, so copies come together; one of them is enough.
+    sample = materialize(rows.filter(draw < shares[F.col("lang")]).dropDuplicates(["lang", "text"])
                          .mapInArrow(features, "lang string, features array<double>")
                          .withColumn("family", families[F.col("lang")]), "language_sample")
     seen = sorted(r.lang for r in sample.select("lang").distinct().collect())
@@ -169,3 +170,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id bigint, lang_pred string, score double"))
+
+
+def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """``docs`` with the language of each whole text in ``lang_col``; all else stays as it is."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x features numbers
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([shared.value.predict(t.as_py())[0] for t in batch.column(text_at)], pa.string())
+            columns = [found if i == lang_at else c for i, c in enumerate(batch.columns)]
+            yield pa.record_batch(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -21,3 +21,17 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
         str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_rows_without_an_id_or_repeated(spark, small_tables):
+    good = corpus_pipeline.apply_quality_rules(spark, spark.read.parquet(f"{small_tables}/documents.parquet"), "")
+    one, other = (good.filter(f"lang = '{lang}' and n_chars > 1000").orderBy("doc_id").first().text for lang in ("en", "de"))
+    rows = [(None, one), (None, one), (1, one), (1, one), (2, one), (3, other), (4, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "de" if t == other else "en", None, None, "x") for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, component_id string")
+    counts = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+        counts.append(docs.count())
+    assert counts == [6, 6, 5, 5]
+    assert sorted(str(r.doc_id) for r in docs.collect()) == ["1", "1", "3", "None", "None"]
