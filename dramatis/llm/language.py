@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ TRAIN_ROWS = 500
 # Characters of the extra training row that shows what a short text looks like.
 SNIPPET = 150
 MAX_LANGUAGES = 500
+# Training rows per task. A step of the fit is short, so many small tasks would cost more than the step.
+ROWS_PER_TASK = 2_000
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are hashed at a time.
 _CHUNK = 1 << 20
@@ -137,10 +140,11 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                                    pa.array(found, pa.list_(pa.float64()))], ["lang", "features"])
 
     families = F.create_map(*[F.lit(v) for lang in counts for v in (lang, family(lang))])
+    tasks = ceil(2 * sum(min(n, train_rows) for n in counts.values()) / ROWS_PER_TASK)
     # The draw goes by the text, so copies come together; one of them is enough.
     sample = materialize(rows.filter(draw < shares[F.col("lang")]).dropDuplicates(["lang", "text"])
                          .mapInArrow(features, "lang string, features array<double>")
-                         .withColumn("family", families[F.col("lang")]), "language_sample")
+                         .withColumn("family", families[F.col("lang")]).repartition(tasks), "language_sample")
     seen = sorted(r.lang for r in sample.select("lang").distinct().collect())
     if not seen:
         return LanguageModel(None, {})
