@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dramatis.functions.joins import spread_join
 from dramatis.functions.text import strip_space, tokens
-from dramatis.operators.corpus import line_terms
 
 TARGET_COLUMNS = ["script_id", "line_id", "line_no", "scene_no", "character", "text", "via"]
-# Broadcast the corpus-wide set of name keys only up to this many (short strings, a few tens
-# of MB); beyond it narration n-grams meet the cast names in a plain shuffled join.
-MAX_BROADCAST_NAME_KEYS = 2_000_000
+# Tasks over which one screenplay's lines are spread when they meet its cast.
+CAST_SALTS = 32
 # Line numbers per range of the context window; bounds the rows one window task holds.
 CONTEXT_CHUNK_LINES = 10_000
 
@@ -59,7 +58,7 @@ def resolve_speakers(lines: DataFrame, cast_members: DataFrame) -> DataFrame:
     keyed = lines.withColumn("speaker_key", F.when(
         F.col("speaker").isNotNull(), name_key("speaker"))
         .otherwise(F.concat(F.lit("\n"), (F.col("line_no") % 1000).cast("string"))))
-    return (keyed.join(best, ["script_id", "speaker_key"], "left")
+    return (spread_join(keyed, best, ["script_id", "speaker_key"], ["line_no"], "left", CAST_SALTS)
             .withColumn("speaker", F.coalesce("credited", "speaker"))
             .drop("speaker_key", "credited"))
 
@@ -91,31 +90,23 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
     narration targets each character whose name or alias it contains, once
     (``via = 'mention'``).
 
-    Only narration lines are cut into n-grams, and only up to the longest name's token count.
-    When the set of distinct name keys is small enough (checked), n-grams that are nobody's
-    name are dropped by a broadcast semi-join before any shuffle. The join to the cast is on
-    ``(script_id, term)``, so even a screenplay holding a large share of the corpus spreads
-    over many tasks.
+    Each narration line meets the cast of its own screenplay, one row per character, and looks
+    for the character's names between its tokens. The lines of a long screenplay are spread over
+    many tasks; what is copied for that is its cast list.
     """
     spoken = (lines.filter(F.col("speaker").isNotNull())
               .select("script_id", "line_id", "line_no", "scene_no",
                       F.col("speaker").alias("character"), "text",
                       F.lit("speaker").alias("via")))
-    narration = lines.filter(F.col("speaker").isNull())
-    # The row count bounds the number of distinct keys, without another aggregation level.
-    stats = names.agg(F.max(F.size(F.split("key", " "))).alias("longest"),
-                      F.count("key").alias("n_keys")).first()
-    keys = ["script_id", "line_no"]
-    terms = line_terms(narration, max_n=int(stats["longest"] or 1), keys=keys)
-    if (stats["n_keys"] or 0) <= MAX_BROADCAST_NAME_KEYS:
-        # Keep only n-grams that are somebody's name somewhere, before the shuffle: common
-        # words of a long screenplay then never pile up on one (screenplay, term) key.
-        name_keys = names.select(F.col("key").alias("term"))
-        terms = terms.join(F.broadcast(name_keys), "term", "left_semi")
-    named = (terms.join(names.select("script_id", F.col("key").alias("term"), "character"),
-                        ["script_id", "term"])
-             .select(*keys, "character").distinct())
-    mentioned = (narration.join(named, keys)
+    # With a space on either side, a name is found only where whole tokens match.
+    spaced = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
+    narration = (lines.filter(F.col("speaker").isNull())
+                 .select("script_id", "line_id", "line_no", "scene_no", "text",
+                         spaced(name_key("text")).alias("spaced")))
+    cast = (names.groupBy("script_id", "character")
+            .agg(F.collect_set(spaced(F.col("key"))).alias("keys")))
+    mentioned = (spread_join(narration, cast, ["script_id"], ["line_no"], salts=CAST_SALTS)
+                 .filter(F.exists("keys", lambda key: F.contains(F.col("spaced"), key)))
                  .select("script_id", "line_id", "line_no", "scene_no", "character", "text",
                          F.lit("mention").alias("via")))
     return spoken.unionByName(mentioned).select(*TARGET_COLUMNS)

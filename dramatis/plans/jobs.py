@@ -1,8 +1,9 @@
 """End-to-end jobs over a corpus folder.
 
 Each job takes a session and the folder that holds the corpus tables (``<folder>/<table>.parquet``)
-and returns a DataFrame; nothing is collected. They compose the operators in
-:mod:`dramatis.operators` the way a scheduled pipeline would.
+and returns a DataFrame; only small tables, such as the lexicon's emotions, are read while a plan
+is built. They compose the operators in :mod:`dramatis.operators` the way a scheduled pipeline
+would.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def scene_emotions(spark: SparkSession, folder: str) -> DataFrame:
     terms = read_table(spark, folder, "emotion_terms")
     lexicon = scoring.normalized_lexicon(terms)
     targets = line_targets(spark, folder)
-    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms), ["scene_no"])
     return scoring.scene_emotions(targets, scores, scoring.lexicon_emotions(lexicon))
 
 
@@ -143,10 +144,9 @@ def emotion_arcs(spark: SparkSession, folder: str) -> DataFrame:
     """Each character's lexicon emotions across ten equal parts of their screenplay."""
     terms = read_table(spark, folder, "emotion_terms")
     lexicon = scoring.normalized_lexicon(terms)
-    targets = line_targets(spark, folder)
-    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
-    return scoring.emotion_arcs(screenplay_lines(spark, folder), targets, scores,
-                                scoring.lexicon_emotions(lexicon))
+    targets = scoring.add_segments(line_targets(spark, folder), screenplay_lines(spark, folder))
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms), ["segment"])
+    return scoring.emotion_arcs(targets, scores, scoring.lexicon_emotions(lexicon))
 
 
 # --- characters ------------------------------------------------------------------------------
