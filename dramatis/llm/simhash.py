@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dramatis.llm.spread import connected_components, spread_join
+from dramatis.functions.joins import spread_join
+from dramatis.llm.spread import connected_components
 from dramatis.session import materialize
 
 BITS = 64

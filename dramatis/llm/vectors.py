@@ -23,7 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dramatis.llm.spread import connected_components, spread_join
+from dramatis.functions.joins import spread_join
+from dramatis.llm.spread import connected_components
 from dramatis.session import materialize
 
 # Codes for each half, vectors that fit them, and the share of links at the threshold to find.
