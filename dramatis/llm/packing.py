@@ -18,12 +18,14 @@ import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dramatis.llm.bpe import text_batches
 
@@ -48,12 +50,34 @@ def rank_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def full_tokenizer(path: str) -> Tokenizer:
+    """The ``tokenizers`` file of the same vocabulary, which lies beside the file of ranks."""
+    tokenizer = Tokenizer.from_file(str(Path(path).with_suffix(".json")))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode_text(text: str, path: str) -> list[int]:
+    """The ids of a whole text.
+
+    The rank encoder is the faster one, but its word pattern gives up on about a million white-space
+    characters in a row; such a text goes to the slower tokenizer, which gives the same ids.
+    """
+    try:
+        return rank_encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return full_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, max_tokens: int = MAX_TOKENS,
                  id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those longer than a sequence.
 
-    ``tokenizer`` is the path of a file of byte-pair ranks that every node can read; the name of a
-    special token in a text becomes that token.
+    ``tokenizer`` is the path of a file of byte-pair ranks that every node can read, with the
+    ``tokenizers`` file of the same name (``.json``) beside it; the name of a special token in a
+    text becomes that token.
     Returns ``doc_id, piece, start, length, ids_crc32`` and, on request, ``ids``. All pieces of
     a cut document have ``max_tokens`` tokens but the first, which may be shorter. A NULL or
     empty text is one piece with the end token alone.
@@ -61,12 +85,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, max_tokens: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = rank_encoding(tokenizer)
         for batch in batches:
             for rows, texts in text_batches(batch, 1):
                 out: list[tuple] = []
                 for doc_id, text in zip(rows.column(0).to_pylist(), texts):
-                    ids = np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes() + end
+                    ids = np.array(encode_text(text, tokenizer), "<u4").tobytes() + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % max_tokens or max_tokens, n + 1, max_tokens)]
                     for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):

@@ -80,6 +80,17 @@ def test_packing_places_every_token_once(spark):
     assert len(by_sequence) <= -(-sum(map(len, want.values())) // 256) + 1
 
 
+def test_packing_takes_a_million_spaces(spark):
+    # Made-up text: two words with a very long gap, next to an ordinary document.
+    texts = ["one" + " " * 1_000_100 + "two", "one two"]
+    library = Tokenizer.from_file(BYTES + ".json")
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                  BYTES + ".tiktoken", with_ids=True).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        ids = sum((r.ids for r in rows if r.doc_id == i), [])
+        assert ids == library.encode(text, add_special_tokens=False).ids + [0]
+
+
 @pytest.mark.parametrize("score", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(score):
     lengths = np.array([random.Random(i).randint(1, 100) for i in range(2000)])
