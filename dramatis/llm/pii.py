@@ -43,7 +43,16 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Only a look-ahead, so that an account number is also found inside a longer run of capitals.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")
+_WORD_END = re.compile(r"(?<!\x20)(?![A-Za-z0-9])")
+# Characters of an account number by country; for other countries every length is tried.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![\w+])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[\x20./-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![\w])")
 _NATIONAL_ID = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 
@@ -84,6 +93,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # The words after an account number can look like more of it, so each word end is tried.
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        for end in range(m.end(1), m.start() + 14, -1):
+            account = text[m.start():end].replace(" ", "")
+            if (_WORD_END.match(text, end) and len(account) >= 15
+                    and len(account) == IBAN_LENGTHS.get(account[:2], len(account)) and mod97(account)):
+                yield m.start(), end
+                done = end
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
@@ -104,9 +128,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int, float]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span(), 0.7
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span(), 0.9
+    for start, end in _ibans(text):
+        yield "iban", start, end, 0.9
     for m in _LOCAL_PHONE.finditer(text):
         if 7 <= len(_digits(m[0])) <= 12:
             yield "local_phone", *m.span(), 0.3

@@ -44,6 +44,19 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert kinds("SSN 078-05-1120") == ["national_id"] and kinds("item 078-05-1120") == []
 
 
+def test_account_numbers_end_where_the_next_word_begins():
+    # Well-known sample numbers, in sentences made up for this test.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    found = lambda text: [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+    for number in (german, british):
+        for after in ("", " BIC COBADEFFXXX", " I paid", " 2024", " A", ", BIC", " Bank", "\n2024"):
+            assert found(f"to {number}{after}") == [number], after
+            assert found(f"REF AB12 {number}{after}") == [number], after
+    assert found(f"{german} {british} {german}") == [german, british, german]
+    assert found(german + "X") == found(german + "x") == found("X" + german) == []
+    assert pii.redact_text(f"{german} BIC X") == "[IBAN] BIC X"
+
+
 def test_long_texts_take_linear_time():
     assert pii.find_spans("a" * 2_000_000 + "@" + "1" * 2_000_000) == []
 
