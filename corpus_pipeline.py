@@ -20,8 +20,14 @@ from dramatis.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; texts without a letter go."""
-    return language.label_languages(docs, language.fit_languages(docs)).filter(F.col("lang") != language.UNKNOWN)
+    """Set ``lang`` to the language found in the text; texts without a letter go.
+
+    Languages are learned from the rows that name one. Where none does, ``lang`` stays as it is.
+    """
+    model = language.fit_languages(docs.filter(F.col("lang") != language.UNKNOWN))
+    if model.families is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return language.label_languages(docs, model).filter(F.col("lang") != language.UNKNOWN)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

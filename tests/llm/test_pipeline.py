@@ -1,5 +1,7 @@
 """The corpus pipeline from documents to packed sequences."""
 
+import pytest
+
 import corpus_pipeline
 from dramatis.llm import pii
 
@@ -23,6 +25,13 @@ def test_empty_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_any_language(spark, label):
+    rows = [(1, "A plain sentence.", label), (2, "漢字", label), (3, "12 + 3 = 15", label), (4, "", label), (5, None, label)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, "").collect())) == rows[:2]
+
+
 def test_rows_without_an_id_or_repeated(spark, small_tables):
     good = corpus_pipeline.apply_quality_rules(spark, spark.read.parquet(f"{small_tables}/documents.parquet"), "")
     one, other = (good.filter(f"lang = '{lang}' and n_chars > 1000").orderBy("doc_id").first().text for lang in ("en", "de"))
