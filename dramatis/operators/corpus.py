@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dramatis.functions.text import blank, ngrams, strip_space, tokens
+from dramatis.operators.characters import name_key
 
 # Scene headings: Chinese "第N场" (Arabic or Chinese numerals) and English sluglines.
 SCENE_PATTERN = r"^\s*(第.{1,6}场|INT\.|EXT\.|INT/EXT\.)"
-# Dialogue: a short name, an ASCII or full-width colon, then the speech.
-SPEAKER_PATTERN = r"^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$"
+# Dialogue: a name, an ASCII or full-width colon, then the speech. The name is short, since narration
+# has colons too; a bracketed suffix does not count, and with one such as (V.O.) any length will do.
+SPEAKER_PATTERN = (r"^\s*([^:：]{1,20}?(?:\s*[（(][^:：）)]*[）)])?|[^\s:：][^:：]*?\([A-Z][A-Z.' ]*\))"
+                   r"\s*[:：]\s*(.*)$")
+# Whatever stands before the first colon, to be looked up in the cast.
+PREFIX_PATTERN = r"^([^:：]+)[:：]"
 # Lines that carry no content: transitions and page markers.
 SKIP_PATTERN = r"^\s*(FADE IN|FADE OUT|FADE TO BLACK|CUT TO|DISSOLVE TO|SMASH CUT TO)\s*[:.]?\s*$|^\s*-\s*\d+\s*-\s*$"
 # A speaker cue on its own indented line: upper-case name, optional (V.O.)/(O.S.)/(CONT'D).
@@ -65,22 +70,32 @@ def latest_uploads(script_files: DataFrame) -> DataFrame:
 
 
 def segment_scripts(scripts: DataFrame, scene_pattern: str = SCENE_PATTERN,
-                    speaker_pattern: str = SPEAKER_PATTERN) -> DataFrame:
+                    speaker_pattern: str = SPEAKER_PATTERN, names: DataFrame | None = None) -> DataFrame:
     """Split raw screenplays ``(script_id, body)`` into ``lines``.
 
     ``line_no`` is the 0-based physical line, after removing a byte-order mark and treating
     CRLF, CR and LF alike. Blank lines, scene headings, transitions and page markers are
     dropped, leaving gaps. ``scene_no`` counts headings so far; lines before the first heading
     are scene 0. ``NAME: text`` (ASCII or full-width colon) is dialogue, and so is a line right
-    after an indented upper-case speaker cue; anything else is narration.
+    after an indented upper-case speaker cue; anything else is narration. A long name counts if it
+    carries a suffix such as (V.O.) or is among the cast's ``names`` (``script_id, key``, as
+    :func:`~dramatis.operators.characters.cast_names` gives them).
 
     A body is one row, so its lines are born in one task; the window that numbers scenes and
     finds cues is partitioned by screenplay and holds one screenplay's lines.
     """
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    raw = (scripts.filter(F.col("body").isNotNull())
-           .select("script_id", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "raw"))
-           .withColumn("line_no", F.col("line_no").cast("bigint")))
+    scripts = scripts.filter(F.col("body").isNotNull())
+    if names is None:
+        scripts = scripts.withColumn("names", F.array().cast("array<string>"))
+    else:
+        scripts = scripts.join(names.groupBy("script_id").agg(F.collect_set("key").alias("names")), "script_id", "left")
+    prefix = F.regexp_extract("raw", PREFIX_PATTERN, 1)
+    raw = (scripts
+           .select("script_id", "names", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "raw"))
+           .select("script_id", F.col("line_no").cast("bigint").alias("line_no"), "raw",
+                   F.coalesce(F.array_contains("names", name_key(clean_speaker(prefix))), F.lit(False))
+                   .alias("credited")))
     in_order = Window.partitionBy("script_id").orderBy("line_no")
     is_heading = F.col("raw").rlike(scene_pattern)
     is_cue = F.col("raw").rlike(CUE_PATTERN)
@@ -91,9 +106,11 @@ def segment_scripts(scripts: DataFrame, scene_pattern: str = SCENE_PATTERN,
               .withColumn("cue", F.lag(F.when(is_cue, F.col("raw")), 1).over(in_order))
               .filter((F.col("heading") == 0) & ~blank("raw") & ~F.col("raw").rlike(SKIP_PATTERN)
                       & ~is_cue))
-    said = F.regexp_extract("raw", speaker_pattern, 1)
-    speech = F.regexp_extract("raw", speaker_pattern, 2)
-    has_colon = F.col("raw").rlike(speaker_pattern)
+    short = F.col("raw").rlike(speaker_pattern)
+    said = F.when(short, F.regexp_extract("raw", speaker_pattern, 1)).otherwise(prefix)
+    speech = (F.when(short, F.regexp_extract("raw", speaker_pattern, 2))
+              .otherwise(F.regexp_replace("raw", PREFIX_PATTERN + r"\s*", "")))
+    has_colon = short | F.col("credited")
     lines = marked.select(
         "script_id", F.lit(None).cast("bigint").alias("line_id"), "line_no", "scene_no",
         F.when(F.col("cue").isNotNull(), clean_speaker(F.col("cue")))

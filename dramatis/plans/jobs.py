@@ -59,7 +59,8 @@ def screenplay_lines(spark: SparkSession, folder: str) -> DataFrame:
     delivered = current_lines(spark, folder)
     uploads = corpus.latest_uploads(read_table(spark, folder, "script_files", UPLOAD_COLUMNS))
     only_uploaded = uploads.join(delivered.select("script_id").distinct(), "script_id", "left_anti")
-    return delivered.unionByName(corpus.segment_scripts(only_uploaded))
+    names = characters.cast_names(read_table(spark, folder, "cast_members"))
+    return delivered.unionByName(corpus.segment_scripts(only_uploaded, names=names))
 
 
 # --- labels ----------------------------------------------------------------------------------
@@ -172,7 +173,7 @@ def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw screenplay uploads (latest revision each) split into scenes, speakers and lines."""
     uploads = corpus.latest_uploads(read_table(spark, folder, "script_files",
                                                UPLOAD_COLUMNS))
-    return corpus.segment_scripts(uploads)
+    return corpus.segment_scripts(uploads, names=characters.cast_names(read_table(spark, folder, "cast_members")))
 
 
 def upload_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,22 @@ marked AS (
            lag(CASE WHEN is_cue THEN raw END) OVER (PARTITION BY script_id ORDER BY line_no) AS cue
     FROM flagged
 ),
+cast_keys AS (
+    SELECT script_id, key
+    FROM (SELECT script_id, unnest(list_prepend(name, coalesce(aliases, []))) AS alias FROM cast_members),
+         LATERAL (SELECT array_to_string(regexp_extract_all(lower(alias),
+             '\p{Han}|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+|[\p{P}\p{S}]'), ' ') AS key)
+    WHERE key <> ''
+),
 kept AS (
     SELECT *,
-           regexp_matches(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$') AS has_colon,
-           regexp_extract(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$', 1) AS said,
-           regexp_extract(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$', 2) AS speech
+           regexp_matches(raw, '^\s*([^:：]{1,20}?(?:\s*[（(][^:：）)]*[）)])?|[^\s:：][^:：]*?\([A-Z][A-Z.'' ]*\))\s*[:：]\s*(.*)$')
+               OR (script_id, array_to_string(regexp_extract_all(lower(regexp_replace(
+                       regexp_extract(raw, '^([^:：]+)[:：]', 1), '\s*[（(][^）)]*[）)]\s*$', '')),
+                       '\p{Han}|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+|[\p{P}\p{S}]'), ' '))
+                  IN (SELECT (script_id, key) FROM cast_keys) AS has_colon,
+           regexp_extract(raw, '^([^:：]+)[:：]\s*(.*)$', 1) AS said,
+           regexp_extract(raw, '^([^:：]+)[:：]\s*(.*)$', 2) AS speech
     FROM marked
     WHERE NOT heading AND NOT is_cue
       AND NOT regexp_full_match(raw, '[\s\p{Z}]*')

@@ -27,9 +27,9 @@ marked AS (
 ),
 kept AS (
     SELECT *,
-           regexp_matches(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$') AS has_colon,
-           regexp_extract(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$', 1) AS said,
-           regexp_extract(raw, '^\s*([^:：]{1,20}?)\s*[:：]\s*(.*)$', 2) AS speech
+           regexp_matches(raw, '^\s*([^:：]{1,20}?(?:\s*[（(][^:：）)]*[）)])?|[^\s:：][^:：]*?\([A-Z][A-Z.'' ]*\))\s*[:：]\s*(.*)$') AS has_colon,
+           regexp_extract(raw, '^\s*([^:：]{1,20}?(?:\s*[（(][^:：）)]*[）)])?|[^\s:：][^:：]*?\([A-Z][A-Z.'' ]*\))\s*[:：]\s*(.*)$', 1) AS said,
+           regexp_extract(raw, '^\s*([^:：]{1,20}?(?:\s*[（(][^:：）)]*[）)])?|[^\s:：][^:：]*?\([A-Z][A-Z.'' ]*\))\s*[:：]\s*(.*)$', 2) AS speech
     FROM marked
     WHERE NOT heading AND NOT is_cue
       AND NOT regexp_full_match(raw, '[\s\p{Z}]*')

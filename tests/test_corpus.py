@@ -52,6 +52,24 @@ def test_segmentation_edge_cases(spark):
     assert empty.count() == 0
 
 
+def test_long_speaker_names(spark):
+    long = "Featherstonehaugh-Cholmondeley"
+    body = (f"CHRISTOPHERSON (V.O.): Hello\n{long}: Good day\n{long} (aside): Hm\nALEXANDRA {long.upper()} (O.S.): Wait\n"
+            "On the door hangs a note that says: closed\nBob (whispering loudly): Hi")
+    scripts = spark.createDataFrame([(1, body), (2, f"{long}: Good day")], "script_id long, body string")
+    cast = spark.createDataFrame([(1, long, None)], "script_id long, name string, aliases array<string>")
+    lines = corpus.segment_scripts(scripts, names=characters.cast_names(cast))
+    assert rows_of(lines, ["script_id", "line_no", "speaker", "text"]) == [
+        (1, 0, "CHRISTOPHERSON", "Hello"),
+        (1, 1, long, "Good day"),
+        (1, 2, long, "Hm"),
+        (1, 3, f"ALEXANDRA {long.upper()}", "Wait"),
+        (1, 4, None, "On the door hangs a note that says: closed"),
+        (1, 5, "Bob", "Hi"),
+        (2, 0, None, f"{long}: Good day"),     # not in this screenplay's cast
+    ]
+
+
 def test_one_name_in_two_screenplays(spark):
     lines = spark.createDataFrame([
         (1, 1, 1, "Ann", "Hello."), (1, 2, 1, None, "Ann waves."),
