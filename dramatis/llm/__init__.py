@@ -4,6 +4,7 @@ Each module holds one operator over a table of documents, pages, conversations o
 ``warc`` (archives without repeated payloads), ``simhash`` (near-duplicate texts), ``pii``
 (personal data), ``bpe`` (exact tokens of whole texts), ``chat`` (logged conversations),
 ``packing`` (training sequences), ``vectors`` (near-duplicate embeddings), ``language``,
-``fertility`` (quality rules) and ``sharding`` (a uniform shuffle into shards). ``jobs`` applies
-them to a folder of tables. Nothing outside this package imports it.
+``fertility`` (quality rules), ``sharding`` (a uniform shuffle into shards), ``search`` (documents
+ranked for search items), ``whitening`` (whitened components of embeddings) and ``weighted``
+(fingerprints that estimate the overlap of texts). ``jobs`` applies them to a folder of tables. Nothing outside this package imports it.
 """

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramatis.llm import (bpe, chat, fertility, language, packing, pii, sharding, simhash, vectors, warc)
+from dramatis.llm import (bpe, chat, fertility, language, packing, pii, search, sharding, simhash, vectors, warc,
+                          weighted, whitening)
 from dramatis.session import checkpoint_root
 from dramatis.sources.tables import table_path
 
@@ -95,3 +96,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.shuffle_to_shards(_table(spark, folder, "documents"), shards=24)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first eight whitened components.
+
+    ``deviation`` is NULL where it does not fit 64 bits.
+    """
+    found = whitening.whitened_components(_table(spark, folder, "embeddings"), components=8)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited version of each, and how alike they are."""
+    found = weighted.edited_fingerprints(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", "edited_sha256", weighted.as_text("own").alias("fingerprint"),
+                        weighted.as_text("edited").alias("edited_fingerprint"),
+                        weighted.likeness("own", "edited").alias("near_edited"),
+                        weighted.likeness("own", "next").alias("near_next"))
