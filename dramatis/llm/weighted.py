@@ -22,21 +22,30 @@ BLOCK = 8
 # A 64-bit number holds a sample: its value, in steps of 2 ** -36 up to 8, and 24 bits of its identity.
 IDENTITY_BITS = 24
 VALUE_STEPS = 2.0 ** 36
+# A 64-bit number holds a term: a hash of the word and, in the lowest bits, how often it occurs.
+COUNT_BITS = 24
+MAX_COUNT = (1 << COUNT_BITS) - 1
 # Documents that are put in order together, on average, and the fewest such ranges.
 ROWS_PER_RANGE = 20_000
 MIN_RANGES = 256
 
 
-def term_weights(text: str) -> tuple[Column, Column]:
-    """Expressions for the sorted hashes of a text's words, and for where each new word starts.
+def weighted_terms(texts: DataFrame, text: str, terms: str) -> DataFrame:
+    """Add ``terms``: a number for each different word of the column ``text`` and how often it occurs.
 
-    A text without words has one empty word, so that such texts are alike.
+    The count is in the lowest bits and a hash of the word in the others. A text without words has one
+    empty word, so that such texts are alike.
     """
     words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
     words = F.when(F.size(words) == 0, F.array(F.lit(""))).otherwise(words)
-    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    return hashes, F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
-                            lambda i: (i == 0) | (F.get("hashes", i) != F.get("hashes", i - 1)))
+    hashes = F.sort_array(F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), COUNT_BITS)))
+    starts = F.filter(F.sequence(F.lit(0), F.size("_hashes") - 1),
+                      lambda i: (i == 0) | (F.get("_hashes", i) != F.get("_hashes", i - 1)))
+    ends = F.concat(F.slice("_starts", 2, F.size("_starts")), F.array(F.size("_hashes")))
+    found = F.zip_with("_starts", ends, lambda start, end: F.get("_hashes", start).bitwiseOR(
+        F.least(end - start, F.lit(MAX_COUNT)).cast("bigint")))
+    return (texts.withColumn("_hashes", hashes).withColumn("_starts", starts).withColumn(terms, found)
+            .drop("_hashes", "_starts"))
 
 
 def draw(seed: Column, log_weight: Column, sample: int) -> Column:
@@ -61,26 +70,32 @@ def draw(seed: Column, log_weight: Column, sample: int) -> Column:
     return F.shiftleft((value * F.lit(VALUE_STEPS)).cast("bigint"), IDENTITY_BITS).bitwiseOR(identity)
 
 
-def weighted_samples(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``samples``, the sampled identities of every ``text``; rows equal in ``keys`` are one text.
+def weighted_samples(pairs: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """The sampled identities of the terms ``own`` and ``edited`` of each row, which ``keys`` tell apart.
 
-    The terms of a text are made and sampled in the task that has the text, so only samples move.
+    A term that occurs equally often in both is drawn once for both. Terms are drawn in the task that has
+    the row, so only samples move.
     """
-    hashes, starts = term_weights("text")
-    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("hashes")))
-    terms = F.zip_with("starts", ends, lambda start, end: F.struct(
-        F.get("hashes", start).alias("term"), F.ln((end - start).cast("double")).alias("log_weight")))
+    shares = F.array(F.struct(F.lit(1).alias("side"), F.array_except("own", "edited").alias("terms")),
+                     F.struct(F.lit(2).alias("side"), F.array_except("edited", "own").alias("terms")),
+                     F.struct(F.lit(3).alias("side"), F.array_intersect("own", "edited").alias("terms")))
     blocks = math.ceil(samples / BLOCK)
-    drawn = (texts.withColumn("hashes", hashes).withColumn("starts", starts)
-             .select(*keys, F.explode(terms).alias("t"))
-             .select(*keys, "t.*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-             .withColumn("seed", F.xxhash64("term", "block"))
-             .groupBy(*keys, "block")
-             .agg(*[F.min(draw(F.col("seed"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(BLOCK)]))
-    identity = [F.col(f"s{i}").bitwiseAND((1 << IDENTITY_BITS) - 1).cast("int") for i in range(BLOCK)]
-    ordered = F.array_sort(F.collect_list(F.struct("block", F.array(*identity).alias("part"))))
-    return (drawn.groupBy(*keys).agg(ordered.alias("parts"))
-            .select(*keys, F.slice(F.flatten("parts.part"), 1, samples).alias("samples")))
+    log_weight = F.ln(F.col("term").bitwiseAND(MAX_COUNT).cast("double"))
+    word = F.shiftrightunsigned("term", COUNT_BITS)
+    drawn = (pairs.select(*keys, F.explode(shares).alias("s"))
+             .select(*keys, "s.side", F.explode("s.terms").alias("term"))
+             .select(*keys, "side", word.alias("word"), log_weight.alias("log_weight"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+             .withColumn("seed", F.xxhash64("word", "block"))
+             .withColumns({f"s{i}": draw(F.col("seed"), F.col("log_weight"), i) for i in range(BLOCK)}))
+    least = [F.min(F.when(F.col("side") != other, F.col(f"s{i}"))).alias(f"{name}{i}")
+             for name, other in (("own", 2), ("edited", 1)) for i in range(BLOCK)]
+    identity = lambda name: F.array(*[F.col(f"{name}{i}").bitwiseAND((1 << IDENTITY_BITS) - 1).cast("int")
+                                      for i in range(BLOCK)]).alias(name)
+    parts = F.array_sort(F.collect_list(F.struct("block", identity("own"), identity("edited")))).alias("parts")
+    whole = lambda name: F.slice(F.flatten(f"parts.{name}"), 1, samples).alias(name)
+    return (drawn.groupBy(*keys, "block").agg(*least).groupBy(*keys).agg(parts)
+            .select(*keys, whole("own"), whole("edited")))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
@@ -151,15 +166,14 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - cut), F.substring("next_text", F.lit(1), cut))
     rows = (rows.withColumn("n_chars", F.char_length("text"))
-            .withColumn("edited", F.when(~F.col("guest"), edited)).drop("next_text")
-            .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)))
-    versions = rows.select("range", "place", "guest", "doc_id", "n_chars", "edited_sha256", F.explode(F.array(
-        F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-        .alias("v")).select("*", "v.*").drop("v").filter(F.col("text").isNotNull())
-    keys = ["range", "place", "version", "guest", "doc_id", "n_chars", "edited_sha256"]
-    order = Window.partitionBy("range").orderBy("place", "version")
-    return (weighted_samples(versions, keys, samples)
-            .withColumn("edited", F.lead("samples", 1).over(order)).withColumn("next", F.lead("samples", 2).over(order))
-            .filter((F.col("version") == 0) & ~F.col("guest"))
-            .select("doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "edited_sha256",
-                    F.col("samples").alias("own"), "edited", "next"))
+            .withColumn("edited_text", F.when(~F.col("guest"), edited)).drop("next_text")
+            .withColumn("digest", F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256))))
+    rows = weighted_terms(weighted_terms(rows, "text", "own"), "edited_text", "edited")
+    # Of a copied document only its own fingerprint is asked for.
+    rows = rows.withColumn("edited", F.coalesce("edited", F.array().cast("array<bigint>")))
+    keys = ["range", "place", "guest", "doc_id", "n_chars", "digest"]
+    return (weighted_samples(rows, keys, samples)
+            .withColumn("next", F.lead("own").over(Window.partitionBy("range").orderBy("place")))
+            .filter(~F.col("guest"))
+            .select("doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), F.lower(F.hex("digest")).alias("edited_sha256"),
+                    "own", "edited", "next"))
