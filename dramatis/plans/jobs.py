@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramatis.operators import candidates, characters, corpus, ingest, labels, scoring
+from dramatis.operators import candidates, characters, corpus, ingest, labels, layout, reliability, scoring
 from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
 from dramatis.streaming.arrivals import daily_arrivals_stream, source_key
@@ -93,6 +93,17 @@ def stale_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.stale_labels(clean, read_table(spark, folder, "utterances"))
 
 
+def reliable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each labelled target shows each emotion, raters trusted by how reliable they prove.
+
+    Each rater's rates are written to ``tables/rater_rates-*`` under the checkpoint folder.
+    """
+    shown, rates = reliability.reliable_labels(*_clean(spark, folder))
+    materialize(rates, "rater_rates")
+    return shown.withColumnRenamed("script_id", "screenplay_id").select(
+        "screenplay_id", "line_no", "character", "emotion", "n_raters", "p_shown")
+
+
 # --- lexicon scoring -------------------------------------------------------------------------
 
 def normalized_lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +187,12 @@ def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.segment_scripts(uploads, names=characters.cast_names(read_table(spark, folder, "cast_members")))
 
 
+def screenplay_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the newest uploads by a layout model that adapts to all of them."""
+    uploads = corpus.latest_uploads(read_table(spark, folder, "script_files", UPLOAD_COLUMNS))
+    return layout.lay_out(uploads, layout.fit_layout(uploads))
+
+
 def upload_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and removed between consecutive uploads of each screenplay."""
     return corpus.upload_revisions(read_table(spark, folder, "script_files",
