@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramatis.operators import candidates, characters, corpus, ingest, labels, layout, reliability, scoring
+from dramatis.operators import (candidates, characters, corpus, ingest, labels, layout, reliability, scoring,
+                                smoothing)
 from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
 from dramatis.streaming.arrivals import daily_arrivals_stream, source_key
@@ -161,6 +162,15 @@ def emotion_arcs(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.emotion_arcs(targets, scores, scoring.lexicon_emotions(lexicon))
 
 
+def smoothed_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest emotion of every target given the character's lines before and after."""
+    terms = read_table(spark, folder, "emotion_terms")
+    lexicon = scoring.normalized_lexicon(terms)
+    targets = materialize(line_targets(spark, folder), "line_targets")
+    scores = scoring.lexicon_scores(targets, lexicon, scoring.modifier_terms(terms))
+    return smoothing.smoothed_emotions(targets, scores, scoring.lexicon_emotions(lexicon))
+
+
 # --- characters ------------------------------------------------------------------------------
 
 def resolved_lines(spark: SparkSession, folder: str) -> DataFrame:
