@@ -10,7 +10,6 @@ texts of any length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from math import ceil
@@ -39,7 +38,6 @@ SNIPPET = 150
 MAX_LANGUAGES = 500
 # Training rows per task. A step of the fit is short, so many small tasks would cost more than the step.
 ROWS_PER_TASK = 2_000
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are hashed at a time.
 _CHUNK = 1 << 20
 
@@ -91,7 +89,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of one text; ``und`` and 0 without a letter or without a model."""
-        if not self.families or not text or not _LETTER.search(text):
+        if not self.families or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         features = byte_features(text)
         name, sure = self.families.decide(features)

@@ -21,10 +21,10 @@ def test_odd_texts(spark):
     rows += [(900, None, "en"), (901, "text", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     assert sorted(model.languages) == ["germanic", "romance", "xx"]
-    asked = [(1, "Das ist nicht der ein und", "x"), (1, "LE EST DANS UNE", "x"), (2, None, "x"), (3, "", "x"), (4, "12 :-)", "x"), (5, "the of with " * 200_000, "x")]
+    asked = [(1, "Das ist nicht der ein und", "x"), (1, "LE EST DANS UNE", "x"), (2, None, "x"), (3, "", "x"), (4, "12 :-)", "x"), (6, "½ ② ²", "x"), (5, "the of with " * 200_000, "x")]
     docs = spark.createDataFrame(asked, "doc_id bigint, text string, score string")
     got = sorted((r.doc_id, r.lang_pred) for r in language.identify_languages(docs, model).collect())
-    assert got == [(1, "de"), (1, "fr"), (2, "und"), (3, "und"), (4, "und"), (5, "en")]
+    assert got == [(1, "de"), (1, "fr"), (2, "und"), (3, "und"), (4, "und"), (5, "en"), (6, "und")]
 
 
 def test_nothing_to_learn_from(spark):
