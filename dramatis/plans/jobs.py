@@ -287,13 +287,20 @@ def emotion_recognition_quality(spark: SparkSession, folder: str) -> DataFrame:
             .select("method", "emotion", "n_gold", "rmse", "mae", "precision", "recall", "f1"))
 
 
-def train_emotion_model(spark: SparkSession, folder: str, path: str) -> None:
-    """Fit the emotion model on every labelled target and save it in the new folder ``path``."""
-    from dramatis.operators import learning
-
+def _model_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Targets with context and their lexicon scores, written once for training and prediction."""
     terms = read_table(spark, folder, "emotion_terms")
     targets = materialize(characters.character_context(line_targets(spark, folder)), "model_targets")
     scores = scoring.lexicon_scores(targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms))
+    return targets, materialize(scores, "model_scores")
+
+
+def train_emotion_model(spark: SparkSession, folder: str, path: str,
+                        inputs: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Fit the emotion model on every labelled target and save it in the new folder ``path``."""
+    from dramatis.operators import learning
+
+    targets, scores = inputs or _model_inputs(spark, folder)
     learning.fit_emotions(targets, _gold_for(spark, folder, targets), scores).write().save(path)
 
 
@@ -307,13 +314,11 @@ def predicted_emotions(spark: SparkSession, folder: str, model: str | None = Non
 
     from dramatis.operators import learning
 
+    targets, scores = inputs = _model_inputs(spark, folder)
     if model is None:
         model = f"{checkpoint_root(spark)}/models/{uuid.uuid4().hex}"
-        train_emotion_model(spark, folder, model)
-    terms = read_table(spark, folder, "emotion_terms")
-    targets = materialize(characters.character_context(line_targets(spark, folder)), "prediction_targets")
-    prior = scoring.lexicon_scores(targets, scoring.normalized_lexicon(terms), scoring.modifier_terms(terms))
-    return scoring.dominant_emotion(targets, learning.predict_emotions(PipelineModel.load(model), targets, prior))
+        train_emotion_model(spark, folder, model, inputs)
+    return scoring.dominant_emotion(targets, learning.predict_emotions(PipelineModel.load(model), targets, scores))
 
 
 def negation_scope_learning(spark: SparkSession, folder: str) -> DataFrame:
