@@ -8,6 +8,7 @@ would.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from dramatis.operators import (candidates, characters, corpus, ingest, labels,
 from dramatis.session import checkpoint_root, materialize
 from dramatis.sources.tables import read_table, table_path
 from dramatis.streaming.arrivals import daily_arrivals_stream, source_key
+from dramatis.streaming.profiles import live_profiles_stream
 
 
 UPLOAD_COLUMNS = ["file_id", "script_id", "uploaded_at", "body"]
@@ -135,6 +137,29 @@ def character_profile(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.character_profile(targets, scores, scoring.lexicon_emotions(lexicon))
 
 
+def _content_key(table: DataFrame) -> str:
+    """A short text that changes with the rows of a table, whatever their order."""
+    total = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return hashlib.sha1(str(tuple(table.agg(F.count(F.lit(1)), total).first())).encode()).hexdigest()[:12]
+
+
+def live_character_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles like :func:`character_profile`, kept current by a restartable stream of line changes.
+
+    Only the change log counts, not uploads. State and counts live under ``spark.checkpoint.dir``,
+    in a folder named after the source, the cast and the lexicon: running the job again reads only
+    what landed since, and a changed cast or lexicon starts it anew.
+    """
+    source = table_path(folder, "utterances")
+    cast = read_table(spark, folder, "cast_members", ["script_id", "name", "aliases"])
+    terms = read_table(spark, folder, "emotion_terms", ["term", "kind", "emotion", "weight"])
+    key = "-".join([source_key(spark, source), _content_key(cast), _content_key(terms)])
+    base = f"{checkpoint_root(spark)}/live_character_profiles/{key}"
+    profiles = live_profiles_stream(spark, source, spark.read.parquet(source).schema, cast, terms,
+                                    f"{base}/checkpoint", f"{base}/counts")
+    return profiles.withColumnRenamed("script_id", "screenplay_id")
+
+
 def dominant_emotions(spark: SparkSession, folder: str) -> DataFrame:
     """One emotion label per target (``neutral`` below the threshold)."""
     terms = read_table(spark, folder, "emotion_terms")

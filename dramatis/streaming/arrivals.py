@@ -87,7 +87,7 @@ def _stream_path(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return str(status.getPath().getParent().toString()), str(status.getPath().getName())
 
 
-def _read_if_there(reader, path: str) -> DataFrame | None:
+def read_if_there(reader, path: str) -> DataFrame | None:
     try:
         return reader(path)
     except AnalysisException as error:
@@ -98,7 +98,7 @@ def _read_if_there(reader, path: str) -> DataFrame | None:
 
 def rewritten_files(spark: SparkSession, folder: str, checkpoint: str) -> list[str]:
     """Up to ten files in ``folder`` that were modified after the stream had counted them."""
-    log = _read_if_there(spark.read.text, f"{checkpoint}/sources/0")
+    log = read_if_there(spark.read.text, f"{checkpoint}/sources/0")
     if log is None:
         return []
     plain = lambda path: F.regexp_replace(F.url_decode(F.regexp_replace(path, r"\+", "%2B")), "^file:/+", "/")
@@ -112,6 +112,19 @@ def rewritten_files(spark: SparkSession, folder: str, checkpoint: str) -> list[s
     return [r.path for r in changed.limit(10).collect()]
 
 
+def read_change_log(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
+                    max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The change log as a stream of landed files, for the query that keeps its state in ``checkpoint``."""
+    reader = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    folder, name = _stream_path(spark, source)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    elif changed := rewritten_files(spark, folder, checkpoint):
+        raise ValueError(f"files changed after they were counted: {', '.join(changed)}")
+    return reader.parquet(folder)
+
+
 def _change_state(stream: DataFrame) -> DataFrame:
     """Per change: its write and first-arrival times, and the first and last batch that saw it."""
     # Copies agree in every column, so min picks the one value they share.
@@ -134,7 +147,7 @@ def _delta_writer(output: str):
 
 def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
     """The daily table: per-batch counts of new changes summed per day."""
-    deltas = _read_if_there(spark.read.parquet, output)
+    deltas = read_if_there(spark.read.parquet, output)
     if deltas is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return (deltas.groupBy("day")
@@ -152,14 +165,8 @@ def daily_arrivals_stream(spark: SparkSession, source: str, schema: StructType,
     storage shared by all nodes. Calling again with the same checkpoint processes only files
     that landed since, so a crash or restart never double counts. Late rows are never dropped.
     """
-    reader = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
-    folder, name = _stream_path(spark, source)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    elif changed := rewritten_files(spark, folder, checkpoint):
-        raise ValueError(f"files changed after they were counted: {', '.join(changed)}")
-    stream = reader.parquet(folder).select("line_id", "version", "written_at", "ingested_at")
+    stream = (read_change_log(spark, source, schema, checkpoint, max_files_per_trigger)
+              .select("line_id", "version", "written_at", "ingested_at"))
     query = (_change_state(stream).writeStream.outputMode("update")
              .foreachBatch(_delta_writer(output))
              .option("checkpointLocation", checkpoint)
