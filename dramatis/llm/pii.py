@@ -1,7 +1,7 @@
 """Personal data in text: patterns propose, checksums confirm, context words decide the rest.
 
 Each kind has a pattern. Candidates of most kinds must pass a check of their own (Luhn for card
-numbers, mod 97 for bank accounts, ranges and digit counts). A candidate's score says how sure
+numbers, mod 97 for bank accounts, entropy for secrets, ranges and digit counts). A candidate's score says how sure
 the pattern and check make it, plus a bonus when a word that goes with its kind stands nearby.
 E-mail addresses, IP addresses, card numbers and international phone numbers are certain enough
 on their own; the other kinds are reported only with a score of at least ``MIN_SCORE``.
@@ -9,7 +9,9 @@ on their own; the other kinds are reported only with a score of at least ``MIN_S
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 
 # Kinds in the order in which they are reported; the first four need no context.
 CERTAIN = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN, "iban", "local_phone", "national_id")
+KINDS = (*CERTAIN, "iban", "local_phone", "national_id", "secret")
 MIN_SCORE = 0.6
 CONTEXT_BONUS = 0.35
 CONTEXT_CHARS = 40
+# Bits per character that a secret has at least: random hexadecimal digits have close to 4.
+SECRET_ENTROPY = 3.0
 # Words that, near a candidate, make its kind more likely.
 CONTEXT = {
     "email": ("mail", "email", "contact", "write"),
@@ -32,6 +36,8 @@ CONTEXT = {
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "local_phone": ("phone", "call", "tel", "mobile", "fax", "telefon", "teléfono", "téléphone"),
     "national_id": ("ssn", "social", "security", "passport", "identity"),
+    "secret": ("token", "secret", "password", "passwd", "api[_ -]?key", "access[_ -]?key", "secret[_ -]?key",
+               "access[_ -]?token", "auth[_ -]?token", "bearer", "credentials?"),
 }
 _CONTEXT = {kind: re.compile(r"(?i)(?<!\w)(?:" + "|".join(words) + r")(?!\w)")
             for kind, words in CONTEXT.items()}
@@ -55,6 +61,8 @@ IBAN_LENGTHS = {country: length for length, countries in {
     32: "LC", 33: "RU"}.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![\w+])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[\x20./-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![\w])")
 _NATIONAL_ID = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
+# Keys and tokens: long runs without a space. The run is read once, whatever its length.
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+")
 
 
 class Span(NamedTuple):
@@ -78,6 +86,11 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def entropy(text: str) -> float:
+    """Bits per character by how often each character occurs in ``text``."""
+    return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     # From each @ backwards: a pattern that starts with the local part would read long words again
     # and again.
@@ -135,6 +148,9 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int, float]]:
             yield "local_phone", *m.span(), 0.3
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", *m.span(), 0.4
+    for m in _SECRET.finditer(text):
+        if _DIGIT.search(m[0]) and not m[0].isdigit() and entropy(m[0]) >= SECRET_ENTROPY:
+            yield "secret", *m.span(), 0.3
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -147,7 +163,9 @@ def find_spans(text: str | None) -> list[Span]:
         near = text[max(0, start - CONTEXT_CHARS):start] + " | " + text[end:end + CONTEXT_CHARS]
         if _CONTEXT[kind].search(near):
             score = min(1.0, score + CONTEXT_BONUS)
-        overlaps = kind not in CERTAIN and any(s.start < end and start < s.end for s in found)
+        # A secret may hold what looks like a card number; the whole of it must go.
+        overlaps = kind not in CERTAIN and any(s.start < end and start < s.end for s in found
+                                               if kind != "secret" or s.kind not in CERTAIN)
         if kind in CERTAIN or (score >= MIN_SCORE and not overlaps):
             found.append(Span(kind, start, end, round(score, 2)))
     return found
@@ -185,7 +203,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced; rows and other columns stay."""
+    """``docs`` with personal data in ``text_col`` replaced; rows and other columns stay.
+
+    NULL and empty texts stay as they are, and an empty table gives an empty result.
+    """
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
