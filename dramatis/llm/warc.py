@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from dramatis.functions.joins import spread_join
 # Payloads below this size are stored each time: a revisit record would save nothing.
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 10_000
+# Rough size of what the reader hands on at a time.
+BATCH_BYTES = 16_000_000
 BREAK = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -47,7 +50,8 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) ->
 
 
 def _record_id(run: str, page_id) -> F.Column:
-    digits = F.md5(F.concat_ws(":", F.lit(run), page_id.cast("string")))
+    # The digest tells different pages with one id apart; a revisit shares it with its original.
+    digits = F.md5(F.concat_ws(":", F.lit(run), F.col("payload_digest"), page_id.cast("string")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
         digits, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-8$3-8$4-$5"), F.lit(">"))
 
@@ -96,20 +100,22 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of one archive, gzipped or not: WARC header fields and the block."""
+    """The records of one archive, gzipped or not: WARC header fields and the block.
+
+    The archive is unpacked as it is read, so one record at a time is held unpacked.
+    """
+    stream = io.BytesIO(archive)
     if archive[:2] == b"\x1f\x8b":
-        archive = gzip.decompress(archive)
-    at, view = 0, memoryview(archive)
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        lines = bytes(view[at:end]).decode("utf-8").split(BREAK)
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        begin = end + 4
-        at = begin + int(fields["Content-Length"])
-        yield fields, bytes(view[begin:at])
-        at += 4
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
+    while first := stream.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"no record where {first[:40]!r} stands")
+        lines = iter(lambda: stream.readline().decode("utf-8").removesuffix(BREAK), "")
+        fields = dict(line.split(": ", 1) for line in lines)
+        block = stream.read(int(fields["Content-Length"]))
+        if len(block) < int(fields["Content-Length"]) or stream.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
+        yield fields, block
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
@@ -121,20 +127,25 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda text: int(text) if text else None
+        table = lambda rows: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
         for batch in batches:
             for archive in batch.column(0):
-                rows = []
-                for fields, block in parse_records(archive.as_py()):
+                rows, held = [], 0
+                for fields, block in parse_records(archive.as_buffer().to_pybytes()):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     http = dict(line.split(": ", 1) for line in head.decode().split(BREAK)[1:])
                     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].split(":")[1]
                     if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
+                    stored = payload.decode() if with_payload and kind == "response" else None
                     rows.append((number(fields.get("X-Page-ID")), fields["WARC-Target-URI"], kind, digest,
-                                 int(http["Content-Length"]), number(fields.get("X-Refers-To-Page-ID")),
-                                 payload.decode() if with_payload and kind == "response" else None))
-                columns = list(zip(*rows)) or [()] * 7
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+                                 int(http["Content-Length"]), number(fields.get("X-Refers-To-Page-ID")), stored))
+                    held += len(stored or "") + 500
+                    if held > BATCH_BYTES:
+                        yield table(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield table(rows)
 
     names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]

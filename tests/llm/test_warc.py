@@ -41,3 +41,20 @@ def test_repeated_rows_and_ids(spark, tmp_path):
     got = [(r.page_id, r.payload_bytes, r.refers_to) for r in warc.read_archives(spark, path).collect()]
     assert sorted(got, key=str) == sorted([(3, 200, None), (3, 200, None), (5, 200, 3), (5, 200, 3), (5, 300, None),
                                            (None, 200, None), (None, 0, None)], key=str)
+
+
+def test_record_ids_tell_pages_with_one_id_apart(spark, tmp_path):
+    path = tmp_path / "archives"
+    rows = [(5, "u", "a" * 200, None), (5, "u", "b" * 200, None), (7, "u", "b" * 200, None)]
+    warc.write_archives(spark.createDataFrame(rows, SCHEMA), str(path))
+    records = [fields for file in path.glob("*.gz") for fields, _ in warc.parse_records(file.read_bytes())]
+    ids = {f["WARC-Record-ID"] for f in records}
+    assert len(ids) == 3 and {f.get("WARC-Refers-To") for f in records} - {None} < ids
+
+
+def test_very_long_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1_000_000)
+    texts = {i: chr(97 + i) * 3_000_000 + "\r\n\r\nWARC/1.1" for i in range(4)}
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame([(i, None, t, None) for i, t in texts.items()], SCHEMA).coalesce(1), path)
+    assert {r.page_id: r.payload for r in warc.read_archives(spark, path, with_payload=True).collect()} == texts
