@@ -13,6 +13,7 @@ others it links to, and a spanning forest of its links -- never all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,11 @@ from dramatis.functions.joins import spread_join
 from dramatis.llm.spread import connected_components
 from dramatis.session import materialize
 
-# Codes for each half, vectors that fit them, and the share of links at the threshold to find.
+# Fewest codes for each half, vectors that fit them (more where there are more codes), and the
+# share of links at the threshold to find.
 CODES = 32
 SAMPLE_ROWS = 20_000
+SAMPLE_PER_CODE = 100
 TARGET_RECALL = 0.98
 # Vectors of one cell that are compared at a time.
 BLOCK_ROWS = 2048
@@ -65,10 +68,25 @@ def prepare(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) ->
     return chosen.mapInArrow(run, "vec_id bigint, label string, key binary, unit array<double>")
 
 
+def grid_codes(vectors: int, fewest: int = CODES) -> int:
+    """Codes for each half, growing with the square root of the table.
+
+    The grid then has cells in proportion to the vectors. More codes mean fewer comparisons but more
+    cells to visit, and each visit sends a vector over the network; an eighth of the root balances them.
+    """
+    return max(fewest, math.isqrt(vectors) // 8)
+
+
 def fit_codebooks(units: DataFrame, dim: int, codes: int = CODES, sample_rows: int = SAMPLE_ROWS,
                   seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codebooks of both halves, and some of the ``sample_rows`` vectors that they are fitted on."""
-    share = min(1.0, sample_rows / max(1, units.count()))
+    """Codebooks of both halves, and some of the vectors that they are fitted on.
+
+    ``codes`` is the least number of codes and ``sample_rows`` the least size of the sample; both
+    grow with the square root of the table (:func:`grid_codes`).
+    """
+    n = units.count()
+    codes = grid_codes(n, codes)
+    share = min(1.0, max(sample_rows, SAMPLE_PER_CODE * codes) / max(1, n))
     picked = materialize(units.filter(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
                          .select("unit"), "vector_sample")
     books = []
@@ -105,8 +123,8 @@ class Grid:
         (a, far_a), (b, far_b) = self._ranked(units)
         # The n-th nearest cell has ranks i and j with (i + 1) * (j + 1) <= n: all nearer pairs of
         # codes come before it.
-        i, j = np.array([(i, j) for i in range(a.shape[1]) for j in range(b.shape[1])
-                         if (i + 1) * (j + 1) <= visits]).T
+        i, j = np.array([(i, j) for i in range(min(visits, a.shape[1]))
+                         for j in range(min(visits // (i + 1), b.shape[1]))]).T
         nearest = np.argsort(far_a[:, i] + far_b[:, j], axis=1, kind="stable")[:, :visits]
         cells = a[:, i] * len(self.books[1]) + b[:, j]
         return np.take_along_axis(cells, nearest, axis=1)
@@ -117,9 +135,12 @@ class Grid:
         noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-300)
         moved = threshold * sample + np.sqrt(1 - threshold ** 2) * noise
-        every = len(self.books[0]) * len(self.books[1])
-        place = (self.cells(sample, every) == self.cells(moved, 1)).argmax(axis=1) + 1
-        return int(np.quantile(place, recall, method="higher"))
+        (a, far_a), (b, far_b) = self._ranked(sample)
+        home_a, home_b = (order[:, :1] for order, _ in self._ranked(moved))
+        reach = far_a[a == home_a] + far_b[b == home_b]
+        # Distances are sorted, so the cells nearer than the one sought are counted, not listed.
+        nearer = [np.searchsorted(right, limit - left).sum() for left, right, limit in zip(far_a, far_b, reach)]
+        return int(np.quantile(np.array(nearer) + 1, recall, method="higher"))
 
 
 def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,8 +166,10 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(cols)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.stack([np.asarray(v.values) for v in column])
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    # All lists of a column have one length.
+    flat = pc.list_flatten(column)
+    return (flat.to_numpy() if isinstance(flat, pa.ChunkedArray) else flat.to_numpy(zero_copy_only=False)).reshape(len(column), -1)
 
 
 def _compare(threshold: float):

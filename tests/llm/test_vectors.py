@@ -65,6 +65,26 @@ def test_spanning_links_connect_without_cycles():
     assert groups(zip(rows, cols)) == groups(np.argwhere(linked)) and groups(zip(rows, cols))[1] == len(rows)
 
 
+def test_visits_are_counted_as_cells_lists_them():
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(300, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    grid = vectors.Grid(units[:12, :4], units[:9, 4:])
+    every = grid.cells(units, 12 * 9)
+    assert (np.sort(every, axis=1) == np.arange(12 * 9)).all()
+    visits = grid.calibrate(units, 0.93, 0.9)
+    # Move the vectors as calibration does, and look for their new home among the nearest cells.
+    noise = np.random.default_rng(7).normal(size=units.shape)
+    noise -= (noise * units).sum(axis=1, keepdims=True) * units
+    moved = 0.93 * units + np.sqrt(1 - 0.93 ** 2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    found = lambda n: (grid.cells(units, n) == grid.cells(moved, 1)).any(axis=1).mean()
+    assert found(visits) >= 0.9 > found(max(1, visits - 2))
+
+
+def test_the_grid_grows_with_the_table():
+    assert [vectors.grid_codes(n) for n in (0, 10 ** 4, 10 ** 6, 10 ** 8)] == [32, 32, 125, 1250]
+
+
 def test_empty_and_unusable_tables(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     got = vectors.near_duplicate_vectors(spark.createDataFrame([(1, None, 1, "x")], SCHEMA)).collect()
