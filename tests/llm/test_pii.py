@@ -59,7 +59,7 @@ def test_account_numbers_end_where_the_next_word_begins():
 
 def test_secrets_need_entropy_and_context():
     # Made-up keys; the second one holds a valid card number.
-    for key in ("9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "ab4111111111111111cdef0123456789", "wJalrXUtnFEMI/K7MDENG/bPxRfiCY" + "0" * 3):
+    for key in ("9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "ab4539578763621486cdef0123456789", "wJalrXUtnFEMI/K7MDENG/bPxRfiCY" + "0" * 3):
         assert pii.redact_text(f'x token = "{key}" y') == 'x token = "[SECRET]" y'
         assert pii.redact_text(f"API_KEY={key}") == "API_KEY=[SECRET]"
         assert "secret" not in [s.kind for s in pii.find_spans(f"commit {key} y")]
