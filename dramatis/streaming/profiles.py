@@ -89,6 +89,8 @@ def _read_counts(spark: SparkSession, output: str, before: int | None = None) ->
 
 
 def _count_writer(cast_members: DataFrame, emotion_terms: DataFrame, output: str, batches_per_total: int):
+    spark = cast_members.sparkSession
+
     def counts(changed: DataFrame, side: str) -> DataFrame:
         rows = changed.filter(F.col(side).isNotNull()).select("line_id", f"{side}.*")
         lines = corpus.dialogue_lines(rows, "script_id", "line_no", "speaker", "text", scene="scene_no",
@@ -96,15 +98,15 @@ def _count_writer(cast_members: DataFrame, emotion_terms: DataFrame, output: str
         return score_counts(lines, cast_members, emotion_terms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Several passes read the changed lines; the state behind them is read once.
-        changed = changed_lines(batch).persist()
-        try:
-            delta = counts(changed, "now").unionByName(counts(changed, "before").withColumn("n", -F.col("n")))
-            _sum_counts(delta).write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
-        finally:
-            changed.unpersist()
+        # Several passes read the changed lines. A stream's own session plans without adaptive
+        # execution, so they are written once and scored in the session that started the stream.
+        path = f"{output}/lines/batch={batch_id}"
+        changed_lines(batch).write.mode("overwrite").parquet(path)
+        changed = spark.read.parquet(path)
+        delta = counts(changed, "now").unionByName(counts(changed, "before").withColumn("n", -F.col("n")))
+        _sum_counts(delta).write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
         if batch_id % batches_per_total == batches_per_total - 1:
-            (_read_counts(batch.sparkSession, output, before=batch_id + 1)
+            (_read_counts(spark, output, before=batch_id + 1)
              .write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}"))
     return write
 
@@ -126,8 +128,8 @@ def live_profiles_stream(spark: SparkSession, source: str, schema: StructType, c
                          batches_per_total: int = BATCHES_PER_TOTAL) -> DataFrame:
     """Bring the profiles up to date with the change log at ``source`` and return them.
 
-    ``checkpoint`` holds offsets and state, ``output`` the counts; both must be on storage shared
-    by all nodes. Calling again reads only files that landed since. The cast and the lexicon must
+    ``checkpoint`` holds offsets and state, ``output`` the counts and each batch's changed lines
+    (``lines``, not needed once the batch is done); both must be on storage shared by all nodes. Calling again reads only files that landed since. The cast and the lexicon must
     stay as they were: with other ones, start again in new folders. As everywhere, no two lines of
     a screenplay share a line number.
     """
