@@ -18,6 +18,10 @@ def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], by: Sequ
     Rows of a hot key are dealt over ``salts`` tasks by a hash of the columns ``by``; ``facts``
     is copied once per salt. ``how`` is ``inner``, ``left`` or ``left_semi``. A NULL key matches
     nothing, as in any equi-join.
+
+    Spark judges the copies by the size of the table they are made from and may broadcast them,
+    which gathers them all on the driver. Give ``facts`` the hint ``merge`` where they grow with
+    the data.
     """
     salt = F.pmod(F.xxhash64(*by), F.lit(salts)).cast("int")
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -58,7 +58,8 @@ def resolve_speakers(lines: DataFrame, cast_members: DataFrame) -> DataFrame:
     keyed = lines.withColumn("speaker_key", F.when(
         F.col("speaker").isNotNull(), name_key("speaker"))
         .otherwise(F.concat(F.lit("\n"), (F.col("line_no") % 1000).cast("string"))))
-    return (spread_join(keyed, best, ["script_id", "speaker_key"], ["line_no"], "left", CAST_SALTS)
+    # The names of all casts grow with the corpus: never broadcast them.
+    return (spread_join(keyed, best.hint("merge"), ["script_id", "speaker_key"], ["line_no"], "left", CAST_SALTS)
             .withColumn("speaker", F.coalesce("credited", "speaker"))
             .drop("speaker_key", "credited"))
 
