@@ -106,7 +106,7 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
                          spaced(name_key("text")).alias("spaced")))
     cast = (names.groupBy("script_id", "character")
             .agg(F.collect_set(spaced(F.col("key"))).alias("keys")))
-    mentioned = (spread_join(narration, cast, ["script_id"], ["line_no"], salts=CAST_SALTS)
+    mentioned = (spread_join(narration, cast.hint("merge"), ["script_id"], ["line_no"], salts=CAST_SALTS)
                  .filter(F.exists("keys", lambda key: F.contains(F.col("spaced"), key)))
                  .select("script_id", "line_id", "line_no", "scene_no", "character", "text",
                          F.lit("mention").alias("via")))

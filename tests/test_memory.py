@@ -18,3 +18,8 @@ def _lines_and_cast(spark):
 
 def test_speakers_meet_the_names_of_all_casts_without_a_broadcast(spark):
     assert "Broadcast" not in _plan(characters.resolve_speakers(*_lines_and_cast(spark)))
+
+
+def test_narration_meets_the_names_of_all_casts_without_a_broadcast(spark):
+    lines, cast = _lines_and_cast(spark)
+    assert "Broadcast" not in _plan(characters.character_targets(lines, characters.cast_names(cast)))
