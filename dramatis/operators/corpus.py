@@ -89,7 +89,9 @@ def segment_scripts(scripts: DataFrame, scene_pattern: str = SCENE_PATTERN,
     if names is None:
         scripts = scripts.withColumn("names", F.array().cast("array<string>"))
     else:
-        scripts = scripts.join(names.groupBy("script_id").agg(F.collect_set("key").alias("names")), "script_id", "left")
+        # The names of all casts grow with the corpus: never broadcast them.
+        cast = names.groupBy("script_id").agg(F.collect_set("key").alias("names")).hint("merge")
+        scripts = scripts.join(cast, "script_id", "left")
     prefix = F.regexp_extract("raw", PREFIX_PATTERN, 1)
     raw = (scripts
            .select("script_id", "names", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "raw"))

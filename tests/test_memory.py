@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dramatis.operators import characters
+from dramatis.operators import characters, corpus
 
 LINES = "script_id bigint, line_id bigint, line_no bigint, scene_no bigint, speaker string, text string"
 
@@ -23,3 +23,9 @@ def test_speakers_meet_the_names_of_all_casts_without_a_broadcast(spark):
 def test_narration_meets_the_names_of_all_casts_without_a_broadcast(spark):
     lines, cast = _lines_and_cast(spark)
     assert "Broadcast" not in _plan(characters.character_targets(lines, characters.cast_names(cast)))
+
+
+def test_uploads_meet_the_names_of_all_casts_without_a_broadcast(spark):
+    names = characters.cast_names(_lines_and_cast(spark)[1])
+    uploads = spark.createDataFrame([(1, "Ann: Hi.")], "script_id bigint, body string")
+    assert "Broadcast" not in _plan(corpus.segment_scripts(uploads, names=names))
