@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dramatis.operators import characters, corpus
+from dramatis.operators import characters, corpus, scoring
 
 LINES = "script_id bigint, line_id bigint, line_no bigint, scene_no bigint, speaker string, text string"
 
@@ -29,3 +29,8 @@ def test_uploads_meet_the_names_of_all_casts_without_a_broadcast(spark):
     names = characters.cast_names(_lines_and_cast(spark)[1])
     uploads = spark.createDataFrame([(1, "Ann: Hi.")], "script_id bigint, body string")
     assert "Broadcast" not in _plan(corpus.segment_scripts(uploads, names=names))
+
+
+def test_targets_meet_the_lengths_of_all_screenplays_without_a_broadcast(spark):
+    lines, _ = _lines_and_cast(spark)
+    assert "Broadcast" not in _plan(scoring.add_segments(lines, lines))
