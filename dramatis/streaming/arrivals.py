@@ -136,12 +136,20 @@ def _change_state(stream: DataFrame) -> DataFrame:
                  F.max("batch_time").alias("last_batch")))
 
 
+def new_change_counts(batch: DataFrame) -> DataFrame:
+    """Per-day counts of the changes that a micro-batch brought, in one partition.
+
+    The counts are shuffled once more, since ``coalesce(1)`` would have a single task finish the
+    aggregates of all shuffle partitions and hold the memory of every one of them.
+    """
+    new = batch.filter(F.col("first_batch") == F.col("last_batch"))
+    return daily_change_counts(new).repartition(1)
+
+
 def _delta_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(F.col("first_batch") == F.col("last_batch"))
         # One folder per batch id: a replayed batch overwrites exactly its own counts.
-        (daily_change_counts(new).coalesce(1)
-         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+        new_change_counts(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
     return write
 
 

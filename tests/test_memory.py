@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from dramatis.operators import characters, corpus, scoring
+from dramatis.streaming.arrivals import new_change_counts
 
 LINES = "script_id bigint, line_id bigint, line_no bigint, scene_no bigint, speaker string, text string"
 
@@ -34,3 +37,14 @@ def test_uploads_meet_the_names_of_all_casts_without_a_broadcast(spark):
 def test_targets_meet_the_lengths_of_all_screenplays_without_a_broadcast(spark):
     lines, _ = _lines_and_cast(spark)
     assert "Broadcast" not in _plan(scoring.add_segments(lines, lines))
+
+
+def test_daily_counts_of_a_batch_are_finished_by_many_tasks(spark):
+    at = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(1)
+    batch = spark.createDataFrame([(1, 1, at, at, at, at), (2, 1, at, at, at, at), (3, 1, at, at, at, later)],
+                                  "line_id bigint, version int, written_at timestamp, ingested_at timestamp, "
+                                  "first_batch timestamp, last_batch timestamp")
+    counts = new_change_counts(batch)
+    assert [tuple(row) for row in counts.collect()] == [(dt.date(2025, 5, 1), 2, 0, 0)]
+    assert "Coalesce " not in _plan(counts)
