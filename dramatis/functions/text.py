@@ -32,10 +32,14 @@ def tokens(text: Column | str) -> Column:
 def ngrams(toks: Column | str, n: int) -> Column:
     """Array of the ``n``-token terms of ``toks``, each joined by one space, in text order."""
     t = _col(toks)
-    grams = F.transform(F.sequence(F.lit(1), F.size(t) - n + 1),
-                        lambda i: F.array_join(F.slice(t, i, n), " "))
-    # sequence(1, 0) counts down, so short token lists must be handled before it.
-    return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
+    grams = t
+    for k in range(2, n + 1):
+        # The term before has one token less; its last one has no token left to go with it.
+        longer = F.zip_with(grams, F.slice(t, k, F.size(t)), lambda term, tok: F.concat_ws(" ", term, tok))
+        grams = F.slice(longer, 1, F.size(t) - k + 1)
+    # A slice cannot have a negative length, so short token lists must be handled before it.
+    return F.when(F.size(t) >= n, grams).otherwise(none)
 
 
 def strip_space(c: Column | str) -> Column:

@@ -91,26 +91,24 @@ def character_targets(lines: DataFrame, names: DataFrame) -> DataFrame:
     narration targets each character whose name or alias it contains, once
     (``via = 'mention'``).
 
-    Each narration line meets the cast of its own screenplay, one row per character, and looks
-    for the character's names between its tokens. The lines of a long screenplay are spread over
-    many tasks; what is copied for that is its cast list.
+    Each line meets the cast of its own screenplay once, held in one row, and narration looks for
+    the characters' names between its tokens. The lines of a long screenplay are spread over many
+    tasks; what is copied for that is its cast list.
     """
-    spoken = (lines.filter(F.col("speaker").isNotNull())
-              .select("script_id", "line_id", "line_no", "scene_no",
-                      F.col("speaker").alias("character"), "text",
-                      F.lit("speaker").alias("via")))
     # With a space on either side, a name is found only where whole tokens match.
     spaced = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
-    narration = (lines.filter(F.col("speaker").isNull())
-                 .select("script_id", "line_id", "line_no", "scene_no", "text",
-                         spaced(name_key("text")).alias("spaced")))
+    spoken = F.col("speaker").isNotNull()
     cast = (names.groupBy("script_id", "character")
-            .agg(F.collect_set(spaced(F.col("key"))).alias("keys")))
-    mentioned = (spread_join(narration, cast.hint("merge"), ["script_id"], ["line_no"], salts=CAST_SALTS)
-                 .filter(F.exists("keys", lambda key: F.contains(F.col("spaced"), key)))
-                 .select("script_id", "line_id", "line_no", "scene_no", "character", "text",
-                         F.lit("mention").alias("via")))
-    return spoken.unionByName(mentioned).select(*TARGET_COLUMNS)
+            .agg(F.collect_set(spaced(F.col("key"))).alias("keys"))
+            .groupBy("script_id").agg(F.collect_list(F.struct("character", "keys")).alias("cast")))
+    rows = (lines.select("script_id", "line_id", "line_no", "scene_no", "speaker", "text")
+            .withColumn("spaced", F.when(~spoken, spaced(name_key("text")))))
+    named = F.filter("cast", lambda c: F.exists(c["keys"], lambda key: F.contains(F.col("spaced"), key)))
+    about = F.when(spoken, F.array("speaker")).otherwise(F.transform(named, lambda c: c["character"]))
+    return (spread_join(rows, cast.hint("merge"), ["script_id"], ["line_no"], "left", CAST_SALTS)
+            .withColumn("via", F.when(spoken, "speaker").otherwise("mention"))
+            .withColumn("character", F.explode(about))
+            .select(*TARGET_COLUMNS))
 
 
 def character_context(targets: DataFrame, k: int = 2,

@@ -39,6 +39,13 @@ def test_targets_meet_the_lengths_of_all_screenplays_without_a_broadcast(spark):
     assert "Broadcast" not in _plan(scoring.add_segments(lines, lines))
 
 
+def test_lines_are_worked_out_once_for_speech_and_narration(spark, tmp_path):
+    lines, cast = _lines_and_cast(spark)
+    lines.write.parquet(str(tmp_path / "lines"))
+    targets = characters.character_targets(spark.read.parquet(str(tmp_path / "lines")), characters.cast_names(cast))
+    assert _plan(targets).count("FileScan parquet") == 1
+
+
 def test_daily_counts_of_a_batch_are_finished_by_many_tasks(spark):
     at = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
     later = at + dt.timedelta(1)
