@@ -39,6 +39,15 @@ def test_targets_meet_the_lengths_of_all_screenplays_without_a_broadcast(spark):
     assert "Broadcast" not in _plan(scoring.add_segments(lines, lines))
 
 
+def test_profiles_are_completed_without_a_broadcast(spark):
+    targets = spark.createDataFrame([(1, "Ann", 2)], "script_id bigint, character string, n_targets bigint")
+    sums = spark.createDataFrame([(1, "Ann", "joy", 3.0, 2.0, 2)], "script_id bigint, character string, "
+                                 "emotion string, total double, top double, n_scored bigint")
+    profile = scoring.complete_profile(targets, sums, ["joy"])
+    assert "Broadcast" not in _plan(profile)
+    assert [tuple(row) for row in profile.collect()] == [(1, "Ann", "joy", 2, 1.5, 2.0)]
+
+
 def test_lines_are_worked_out_once_for_speech_and_narration(spark, tmp_path):
     lines, cast = _lines_and_cast(spark)
     lines.write.parquet(str(tmp_path / "lines"))
