@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from dramatis.operators import characters, corpus, scoring
+from dramatis.operators import characters, corpus, scoring, smoothing
 from dramatis.streaming.arrivals import new_change_counts
 
 LINES = "script_id bigint, line_id bigint, line_no bigint, scene_no bigint, speaker string, text string"
@@ -48,6 +48,15 @@ def test_profiles_are_completed_without_a_broadcast(spark):
     assert [tuple(row) for row in profile.collect()] == [(1, "Ann", "joy", 2, 1.5, 2.0)]
 
 
+def test_roles_meet_what_surrounds_their_parts_without_a_broadcast(spark):
+    targets = spark.createDataFrame([(1, 1, "Ann")], "script_id bigint, line_no bigint, character string")
+    scores = spark.createDataFrame([(1, 1, "Ann", "joy", 2.0)], "script_id bigint, line_no bigint, "
+                                   "character string, emotion string, score double")
+    smoothed = smoothing.smoothed_emotions(targets, scores, ["joy"])
+    assert "Broadcast" not in _plan(smoothed)
+    assert [row.emotion for row in smoothed.collect()] == ["joy"]
+
+
 def test_lines_are_worked_out_once_for_speech_and_narration(spark, tmp_path):
     lines, cast = _lines_and_cast(spark)
     lines.write.parquet(str(tmp_path / "lines"))
