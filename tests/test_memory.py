@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from dramatis.operators import characters, corpus, scoring, smoothing
+from pyspark.sql import functions as F
+
+from dramatis.operators import characters, corpus, learning, scoring, smoothing
 from dramatis.streaming.arrivals import new_change_counts
 
 LINES = "script_id bigint, line_id bigint, line_no bigint, scene_no bigint, speaker string, text string"
@@ -57,6 +59,12 @@ def test_roles_meet_what_surrounds_their_parts_without_a_broadcast(spark):
     assert [row.emotion for row in smoothed.collect()] == ["joy"]
 
 
+def test_training_rows_meet_their_prior_scores_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, 1, "Ann", "joy")], "script_id bigint, line_no bigint, character string, "
+                                 "emotion string")
+    assert "Broadcast" not in _plan(learning._with_prior(rows, rows.withColumn("score", F.lit(2.0))))
+
+
 def test_lines_are_worked_out_once_for_speech_and_narration(spark, tmp_path):
     lines, cast = _lines_and_cast(spark)
     lines.write.parquet(str(tmp_path / "lines"))
