@@ -65,6 +65,14 @@ def test_training_rows_meet_their_prior_scores_without_a_broadcast(spark):
     assert "Broadcast" not in _plan(learning._with_prior(rows, rows.withColumn("score", F.lit(2.0))))
 
 
+def test_gold_labels_meet_all_scores_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, 1, "Ann", "joy", 2.0)], "script_id bigint, line_no bigint, character string, "
+                                 "emotion string, score double")
+    quality = learning.evaluate(rows, rows.withColumnRenamed("score", "intensity"))
+    assert "Broadcast" not in _plan(quality)
+    assert [(row.n_gold, row.f1) for row in quality.collect()] == [(1, 1.0)]
+
+
 def test_lines_are_worked_out_once_for_speech_and_narration(spark, tmp_path):
     lines, cast = _lines_and_cast(spark)
     lines.write.parquet(str(tmp_path / "lines"))
