@@ -66,7 +66,8 @@ def test_labels_of_an_edited_text_are_no_gold(spark, corpus):
     assert rows_of(jobs.gold_intensities(spark, corpus)) == [(1, 1, "Ann", "joy", 2.0)]
 
 
-@pytest.mark.parametrize("name", ["character_context", "character_profile", "dominant_emotions", "gold_intensities"])
+@pytest.mark.parametrize("name", ["character_context", "character_profile", "dominant_emotions", "gold_intensities",
+                                  "scene_emotions"])
 def test_no_job_broadcasts_the_copies_of_all_casts(spark, corpus, name):
     plan = getattr(jobs, name)(spark, corpus)._jdf.queryExecution().executedPlan().toString()
     salted = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
