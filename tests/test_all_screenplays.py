@@ -67,7 +67,7 @@ def test_labels_of_an_edited_text_are_no_gold(spark, corpus):
 
 
 @pytest.mark.parametrize("name", ["character_context", "character_profile", "dominant_emotions", "gold_intensities",
-                                  "scene_emotions"])
+                                  "scene_emotions", "line_targets"])
 def test_no_job_broadcasts_the_copies_of_all_casts(spark, corpus, name):
     plan = getattr(jobs, name)(spark, corpus)._jdf.queryExecution().executedPlan().toString()
     salted = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
